@@ -135,11 +135,13 @@ def _layer_expr(inp: str, layer: int, relu: bool) -> str:
     return f"transform(sequence(0, size(layers[{layer}].bias) - 1), j -> {unit})"
 
 
-def score_keyed(df: DataFrame, models: DataFrame, out_col: str = "prediction") -> DataFrame:
+def score_keyed(df: DataFrame, models: DataFrame, out_col: str = "prediction",
+                standardized: bool = False) -> DataFrame:
     """Score each row of ``df`` (with a ``features`` array and a ``model_key``) by its key's model.
 
     ``models`` holds one model row per key (see :func:`current_models`); rows whose key
-    has no model get a NULL prediction.
+    has no model get a NULL prediction. With ``standardized`` the network's output is
+    returned before conversion to a price.
     """
     model_cols = ["feature_mean", "feature_std", "label_mean", "label_std", "layers"]
     keep = df.columns
@@ -150,5 +152,6 @@ def score_keyed(df: DataFrame, models: DataFrame, out_col: str = "prediction") -
               .withColumn("_h1", F.expr(_layer_expr("_h0", 0, True)))
               .withColumn("_h2", F.expr(_layer_expr("_h1", 1, True)))
               .withColumn("_h3", F.expr(_layer_expr("_h2", 2, False))))
-    price = F.col("_h3")[0] * F.col("label_std") + F.col("label_mean")
-    return staged.select(*keep, F.when(~missing & F.col("layers").isNotNull(), price).alias(out_col))
+    out = F.col("_h3")[0]
+    value = out if standardized else out * F.col("label_std") + F.col("label_mean")
+    return staged.select(*keep, F.when(~missing & F.col("layers").isNotNull(), value).alias(out_col))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.functions.scalars import elapsed_fraction, to_micros
+from pricewell.functions.scalars import elapsed_fraction, parse_legacy_time, to_micros
 
 PROMOTION_COLUMNS = ["promotion_id", "product_id", "highest_price", "lowest_price",
                      "effect_time", "expire_time"]
@@ -86,3 +86,12 @@ def overlapping_promotions(promotions: DataFrame, bucket_days: int = 7) -> DataF
                     F.col("b.promotion_id").alias("promotion_id_b"),
                     start.alias("overlap_start"),
                     end.alias("overlap_end")))
+
+
+def parse_promotion_times(text: DataFrame) -> DataFrame:
+    """Promotion times exported as legacy text parsed back into timestamps.
+
+    Text that does not follow the layout raises an error instead of becoming NULL.
+    """
+    return text.select("promotion_id", parse_legacy_time("effect_time").alias("effect_time"),
+                       parse_legacy_time("expire_time").alias("expire_time"))
