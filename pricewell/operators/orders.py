@@ -16,8 +16,12 @@ ORDER_COLUMNS = ["order_id", "product_id", "order_time", "inventory_rate", "prod
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order: repeated rows of an order are exact copies, so keep one."""
-    return orders.dropDuplicates(["order_id"])
+    """One row per order: repeated rows of an order are exact copies, so keep one.
+
+    A plain ``distinct`` groups on the whole row in a hash aggregate (partial on the
+    map side), cheaper than keeping the first of each column per order id.
+    """
+    return orders.distinct()
 
 
 def last_order_time(orders: DataFrame) -> DataFrame:
@@ -27,10 +31,14 @@ def last_order_time(orders: DataFrame) -> DataFrame:
             .agg(F.max("order_time").alias("last_order_time")))
 
 
+def _at_latest_time(orders: DataFrame) -> DataFrame:
+    latest = last_order_time(orders).withColumnRenamed("last_order_time", "order_time")
+    return orders.join(latest, ["product_id", "order_time"], "inner")
+
+
 def latest_orders_all(orders: DataFrame) -> DataFrame:
     """Every product's distinct orders at its latest order time, ties kept, unfiltered."""
-    latest = last_order_time(orders).withColumnRenamed("last_order_time", "order_time")
-    return distinct_orders(orders.join(latest, ["product_id", "order_time"], "inner"))
+    return distinct_orders(_at_latest_time(orders))
 
 
 def latest_order_snapshot(orders: DataFrame) -> DataFrame:
@@ -40,9 +48,8 @@ def latest_order_snapshot(orders: DataFrame) -> DataFrame:
     latest orders are over never falls back to an older order. A time left of exactly
     0 is kept; NULL is dropped.
     """
-    return (latest_orders_all(orders)
-            .where(F.col("effect_time_left") >= 0)
-            .select(*ORDER_COLUMNS))
+    at_latest = _at_latest_time(orders.select(*ORDER_COLUMNS))
+    return distinct_orders(at_latest.where(F.col("effect_time_left") >= 0)).select(*ORDER_COLUMNS)
 
 
 def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
@@ -74,6 +81,6 @@ def top_ordered_products(counts: DataFrame, n: int = 1000) -> DataFrame:
 def orders_with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order with its product's catalogue row (NULLs when missing)."""
     catalogue = products.select("product_id", "user_id", "initial_price", "cost_price")
-    return (distinct_orders(orders).select(*ORDER_COLUMNS)
+    return (distinct_orders(orders.select(*ORDER_COLUMNS))
             .join(catalogue, "product_id", "left")
             .select(*ORDER_COLUMNS, "user_id", "initial_price", "cost_price"))
