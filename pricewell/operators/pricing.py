@@ -72,3 +72,12 @@ def price_changes(products: DataFrame, prices: DataFrame) -> DataFrame:
                     F.try_divide(change, F.col("old_price")).alias("change_pct"),
                     F.when(change > 0, "up").when(change < 0, "down")
                     .when(change == 0, "same").alias("direction")))
+
+
+def below_cost(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Priced products whose new price is under their unit cost, with the shortfall."""
+    costs = products.select("product_id", "user_id", "cost_price")
+    return (prices.join(costs, "product_id", "inner")
+            .where(F.col("new_price") < F.col("cost_price"))
+            .select("product_id", "user_id", "cost_price", "new_price",
+                    (F.col("cost_price") - F.col("new_price")).alias("shortfall")))

@@ -252,6 +252,10 @@ SELECT user_id, count(*) AS repriced, count(*) FILTER (WHERE direction = 'up') A
        count(*) FILTER (WHERE direction = 'down') AS lowered, avg(change_pct) AS avg_change_pct
 FROM changes GROUP BY user_id"""
 
+BELOW_COST_PRICES = f"""{RECENT}
+SELECT p.product_id, q.user_id, q.cost_price, p.new_price, q.cost_price - p.new_price AS shortfall
+FROM prices p JOIN products q USING (product_id) WHERE p.new_price < q.cost_price"""
+
 ORPHAN_ORDERS = """
 WITH o AS (SELECT product_id, count(DISTINCT order_id) AS orders, min(order_time) AS first_order_time,
                   max(order_time) AS last_order_time FROM order_snapshots GROUP BY product_id),

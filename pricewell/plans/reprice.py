@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewell.functions.scalars import plain_decimal, scale_rating
 from pricewell.operators import features as feat
@@ -243,8 +244,8 @@ def write_price_updates(spark: SparkSession, tables_dir: str, n: int = CANDIDATE
                                     f"{out_root}/products", version)
     if not snapshots.is_committed(spark, path):
         raise RuntimeError(f"price update into {path} did not commit")
-    return snapshots.read_snapshot(spark, f"{out_root}/products", version,
-                                   schema=PRODUCTS.add("applied", "boolean"))
+    schema = T.StructType(PRODUCTS.fields + [T.StructField("applied", T.BooleanType())])
+    return snapshots.read_snapshot(spark, f"{out_root}/products", version, schema=schema)
 
 
 def price_change_report(spark: SparkSession, tables_dir: str, n: int = CANDIDATES) -> DataFrame:
@@ -253,6 +254,12 @@ def price_change_report(spark: SparkSession, tables_dir: str, n: int = CANDIDATE
     return pricing.price_changes(inputs.products, recent_prices(inputs, n))
 
 
+def below_cost_prices(spark: SparkSession, tables_dir: str, n: int = CANDIDATES) -> DataFrame:
+    """Recent candidates whose new price would be under their unit cost."""
+    inputs = read_inputs(spark, tables_dir)
+    return pricing.below_cost(inputs.products, recent_prices(inputs, n))
+
+
 def vendor_price_change_summary(spark: SparkSession, tables_dir: str,
                                 n: int = CANDIDATES) -> DataFrame:
     """Per vendor: products repriced, raised, lowered and the average relative change."""
