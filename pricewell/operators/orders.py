@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewell.session import shared_dir
+
 ORDER_COLUMNS = ["order_id", "product_id", "order_time", "inventory_rate", "product_score",
                  "vendor_score", "effect_time_left"]
 
@@ -63,6 +65,39 @@ def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
             .agg(F.max("order_time").alias("order_time"), F.count(F.lit(1)).alias("slots")))
 
 
+def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
+                         broadcast_max: int = 2_000_000) -> DataFrame:
+    """The latest-order rows of just the products that can hold the ``n`` newest slots.
+
+    Exact, without shuffling the whole order table: products are ranked by their last
+    order time (a map-side-combined aggregate), and only the top ``k`` products, plus
+    every product tied with the k-th time, have their latest orders computed, through a
+    broadcast semi-join on the order scan. Every other product's orders are strictly
+    older than that threshold, so when the n-th newest of those rows is not older than
+    it, the top ``n`` rows are the same as over all products. Otherwise ``k`` grows and
+    the check repeats; once ``k`` covers every product the plain plan is used.
+    """
+    shared_dir(orders.sparkSession)
+    latest_times = last_order_time(orders).checkpoint()
+    k = max(n * widen, 1)
+    while k <= broadcast_max:
+        edge = (latest_times.orderBy(F.col("last_order_time").desc()).limit(k)
+                .agg(F.min("last_order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
+        if edge["c"] < k:  # fewer products than k: the plain plan is already small
+            break
+        chosen = latest_times.where(F.col("last_order_time") >= F.lit(edge["t"])).select("product_id")
+        if chosen.count() > broadcast_max:
+            break
+        rows = latest_order_snapshot(
+            orders.join(F.broadcast(chosen), "product_id", "left_semi")).checkpoint()
+        nth = (rows.orderBy(F.col("order_time").desc(), F.col("product_id")).limit(n)
+               .agg(F.min("order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
+        if nth["c"] == n and nth["t"] >= edge["t"]:
+            return rows
+        k *= 4
+    return latest_order_snapshot(orders)
+
+
 def order_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders with a known time per product; 0 when every time is NULL.
 

@@ -98,9 +98,9 @@ def commit_prices(spark: SparkSession, products: DataFrame, prices: DataFrame, o
 
 def report_unparsed_vendor_scores(orders: DataFrame, out_root: str, version: str) -> str:
     """Write the distinct order rows whose vendor score is text but not a number."""
-    bad = (ords.distinct_orders(orders)
-           .where(F.col("vendor_score").isNotNull() & plain_decimal("vendor_score").isNull())
-           .select("order_id", "product_id", "vendor_score"))
+    bad = ords.distinct_orders(
+        orders.where(F.col("vendor_score").isNotNull() & plain_decimal("vendor_score").isNull())
+        .select("order_id", "product_id", "vendor_score"))
     return snapshots.write_table(bad, f"{out_root}/unparsed_vendor_scores/"
                                       f"{snapshots.VERSION_PREFIX}{version}")
 

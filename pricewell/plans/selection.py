@@ -25,7 +25,7 @@ def latest_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_candidates(inputs: Inputs, n: int = CANDIDATES) -> DataFrame:
     """The repricing candidates: products of the ``n`` newest latest-order rows."""
-    return ords.top_recent_products(ords.latest_order_snapshot(inputs.orders), n)
+    return ords.top_recent_products(ords.recent_latest_orders(inputs.orders, n), n)
 
 
 def top_recent_products(spark: SparkSession, tables_dir: str, n: int = CANDIDATES) -> DataFrame:
@@ -89,7 +89,7 @@ def candidate_product_prices(spark: SparkSession, tables_dir: str,
 def recent_features(inputs: Inputs, n: int = CANDIDATES,
                     bands_as_of: dt.datetime | None = None) -> DataFrame:
     """Feature rows of the recent candidates; optionally only running promotions give bands."""
-    latest = ords.latest_order_snapshot(inputs.orders)
+    latest = ords.recent_latest_orders(inputs.orders, n)
     ids = feat.candidate_ids(ords.top_recent_products(latest, n), n)
     promotions = inputs.promotions
     if bands_as_of is not None:
