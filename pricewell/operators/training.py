@@ -229,8 +229,10 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     (layout.select("model_key").distinct().groupBy("model_key")
      .applyInPandas(_init_fn(cfg), STATE_SCHEMA).write.mode("overwrite").parquet(init_path))
     state = spark.read.schema(STATE_SCHEMA).parquet(init_path)
-    per_round = [cfg.steps // cfg.rounds + (1 if r < cfg.steps % cfg.rounds else 0)
-                 for r in range(cfg.rounds)]
+    most_shards = layout.groupBy("model_key").count().agg(F.max("count")).first()[0] or 1
+    # With one shard per key, averaging is the identity, so one round does the same work.
+    rounds = cfg.rounds if most_shards > 1 else 1
+    per_round = [cfg.steps // rounds + (1 if r < cfg.steps % rounds else 0) for r in range(rounds)]
     for round_no, steps in enumerate(per_round):
         spread = layout.join(state.drop("shard"), "model_key")
         shard_state = (sharded.groupBy("model_key", "shard")
