@@ -7,6 +7,8 @@ line is accounted for: skipped (header or empty), loaded, or rejected with a rea
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,15 +178,22 @@ def row_hash(seed: int, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+BUCKET_ROWS = 500_000
+
+
 def shuffle_batches(rows: DataFrame, seed: int = 42, epochs: int = 3, batch_size: int = 128,
-                    bucket_bits: int = 12) -> DataFrame:
+                    bucket_bits: int | None = None) -> DataFrame:
     """Seeded shuffled mini-batches over several epochs, batches possibly spanning epochs.
 
     Each (row, epoch) gets a hash of (seed, epoch, row key); ordering by (epoch, hash)
     gives a shuffle that differs per epoch and ignores partitioning. Positions are
-    computed with hash-prefix buckets (uniform, so balanced), and
+    computed with hash-prefix buckets (uniform, so balanced; by default about
+    ``BUCKET_ROWS`` rows each), and
     ``batch_id = (position - 1) div batch_size`` over the concatenated epochs.
     """
+    if bucket_bits is None:
+        per_epoch = rows.count()
+        bucket_bits = min(24, max(0, math.ceil(math.log2(max(per_epoch, 1) / BUCKET_ROWS))))
     expanded = rows.select("file_name", "line_no",
                            F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     keyed = expanded.withColumn("_h", row_hash(seed, "epoch", "file_name", "line_no"))

@@ -148,7 +148,8 @@ def reprice_vendor_products(spark: SparkSession, tables_dir: str, user_id: int =
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
     chosen = promos.vendor_promoted_products(inputs.products, inputs.promotions, user_id, as_of)
     ids = feat.candidate_ids(chosen)
-    latest = ords.latest_order_snapshot(inputs.orders)
+    # Latest orders are per product, so only the chosen products' orders are needed.
+    latest = ords.latest_order_snapshot(inputs.orders.join(ids, "product_id", "left_semi"))
     features = feat.features_latest(inputs.products, latest, inputs.promotions, ids)
     model = mdl.load_model(inputs.models, model_key)
     prices = pricing.one_price_per_product(price_rows(features, model, min_price, max_price))
