@@ -3,8 +3,8 @@
 Each constant is a complete query over the input tables registered as views under
 their own names (products, order_snapshots, promotions, daily_pay_counts,
 training_csv_lines, models). Shared steps are written once as CTE fragments. The
-latest-order step is written as the aggregate-and-join of the original service, which
-checks the jobs' own plans independently.
+latest-order step is stated as an aggregate joined back to the orders, independently
+of how the jobs plan it.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
-"""Jobs return the rows their reference SQL states, on the small tables and the odd ones.
+"""Jobs return the rows their expected SQL states, on the small tables and the odd ones.
 
 The odd tables carry NULLs, NaN, repeated rows and repeated keys.
 """
 
 import pytest
 
-from pricewell.plans import audit, reference_sql as R, reprice, selection, train
+from pricewell.plans import audit, expected_sql as R, reprice, selection, train
 from pricewell.streaming import jobs as streams
 from tests.helpers import duckdb_rows, same_rows, spark_rows, tables_dir
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     d = tables_dir(folder)
     cols, expected = duckdb_rows(sql, d)
