@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewell.functions.scalars import to_micros
 from pricewell.operators import audits
 from pricewell.operators import features as feat
 from pricewell.operators import model as mdl
@@ -206,14 +207,17 @@ def stream_daily_counts_watermarked(spark: SparkSession, tables_dir: str,
     vendors = tables.products(spark, tables_dir).where(F.col("user_id").isNotNull()) \
         .select("product_id", "user_id")
     stream = order_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    # Watermarks need a zoned timestamp: take the order time's wall clock as UTC, so day
+    # windows align with its calendar dates whatever the session time zone.
     closed = (stream.where(F.col("order_time").isNotNull())
-              .withColumn("event_time", F.col("order_time").cast("timestamp"))
+              .withColumn("event_time", F.timestamp_micros(to_micros("order_time")))
+              .withColumn("trade_date", F.to_date("order_time"))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["order_id"])
               .join(vendors, "product_id", "inner")
-              .groupBy(F.window("event_time", "1 day"), "user_id")
+              .groupBy(F.window("event_time", "1 day"), "user_id", "trade_date")
               .agg(F.count(F.lit(1)).alias("pay_count"))
-              .select("user_id", F.to_date(F.col("window.start")).alias("trade_date"), "pay_count"))
+              .select("user_id", "trade_date", "pay_count"))
     run_until_caught_up(closed.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{out_root}/days")
                         .option("checkpointLocation", f"{out_root}/checkpoint"))

@@ -76,3 +76,22 @@ def test_stream_daily_counts_count_repeats_once(spark, tmp_path):
     counts = {(r["user_id"], r["trade_date"]): r["pay_count"] for r in got.collect()}
     assert counts == {(1, dt.date(2025, 3, 1)): 1, (1, dt.date(2025, 3, 4)): 1,
                       (1, dt.date(2025, 2, 1)): 1, (2, dt.date(2025, 3, 2)): 2}
+
+
+def test_watermarked_counts_close_days_and_match_exact_counts(spark, tmp_path):
+    # made-up orders over five days, the last row arriving more than two days late
+    catalogue = str(tmp_path / "tables")
+    spark.createDataFrame([(10, 1, 5.0, 4.0, 5.0)], schemas.PRODUCTS) \
+        .write.parquet(f"{catalogue}/products.parquet")
+    folder = str(tmp_path / "landing")
+    days = [[_row(i * 10 + j, 10, T(2025, 3, i + 1, 12, j), 0.5) for j in range(i + 1)] for i in range(5)]
+    days.append([_row(999, 10, T(2025, 3, 1, 18), 0.5, ingested=T(2025, 3, 9))])
+    for rows in days:
+        spark.createDataFrame(rows, schemas.ORDER_SNAPSHOTS).coalesce(1).write.mode("append").parquet(folder)
+    got = jobs.stream_daily_counts_watermarked(spark, catalogue, source_dir=folder,
+                                               out_root=str(tmp_path / "w"), file_glob=None,
+                                               max_files_per_trigger=1)
+    counts = {r["trade_date"]: r["pay_count"] for r in got.collect()}
+    # days closed by the watermark keep their on-time counts; the late row is dropped
+    assert counts[dt.date(2025, 3, 1)] == 1 and counts[dt.date(2025, 3, 2)] == 2
+    assert all(counts[d] == d.day for d in counts)
