@@ -5,8 +5,9 @@ job reads them with the declared schema, keeps its progress in a checkpoint, and
 writes its results so that a restarted query neither loses nor repeats a batch:
 
 * keyed state that must be merged (latest orders, current prices, daily counts) is a
-  versioned table written once per micro-batch id, computed from the newest version
-  before that id, so a replayed batch rewrites the same version with the same rows;
+  changelog: each micro-batch writes only its own changes under its batch id, and the
+  changes are compacted every few batches, so a batch costs in proportion to itself and
+  a replayed batch rewrites the same folder with the same rows;
 * append-only outputs (validated rows, closed daily windows) go to per-batch folders
   or to Spark's exactly-once file sink.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewell.functions.scalars import to_micros
 from pricewell.operators import audits
@@ -30,6 +32,7 @@ from pricewell.plans.reprice import price_rows
 from pricewell.schemas import ORDER_SNAPSHOTS
 from pricewell.session import job_dir
 from pricewell.sources import snapshots, tables
+from pricewell.streaming.changelog import BATCH, Changelog, last_writer_wins
 
 ORDER_FILES = "order_snapshots.parquet"
 
@@ -54,120 +57,111 @@ def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest committed version written by an earlier micro-batch."""
-    earlier = [v for v in snapshots.committed_versions(spark, root) if v < _version(batch_id)]
-    return earlier[-1] if earlier else None
+LATEST_SCHEMA = T.StructType([f for f in ORDER_SNAPSHOTS.fields if f.name in ords.ORDER_COLUMNS])
 
 
-def _read_previous(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    version = previous_version(spark, root, batch_id)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return snapshots.read_snapshot(spark, root, version, schema=schema)
+def _merge_latest(rows: DataFrame) -> DataFrame:
+    return ords.latest_orders_all(rows.drop(BATCH))
 
 
-LATEST_SCHEMA = ORDER_SNAPSHOTS
+def latest_log(spark: SparkSession, root: str, compact_every: int = 10) -> Changelog:
+    """Latest orders per product (ties kept, unfiltered) as a changelog.
 
-
-def merge_latest(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """New latest-order state: each product's orders at its latest time, ties kept.
-
-    Only the batch's own latest rows are unioned with the previous state, so a late row
-    replaces a product's orders only if it is later, and joins them if equal.
+    A batch records only its own latest rows per product; merging keeps, per product,
+    the rows at the greatest time, so a late row replaces a product's orders only if it
+    is later and joins them if equal.
     """
-    previous = _read_previous(spark, state_root, batch_id, LATEST_SCHEMA)
-    incoming = ords.latest_orders_all(batch)
-    merged = ords.latest_orders_all(previous.unionByName(incoming))
-    snapshots.write_snapshot(merged, state_root, _version(batch_id))
-    return snapshots.read_snapshot(spark, state_root, _version(batch_id), schema=LATEST_SCHEMA)
+    return Changelog(spark, root, LATEST_SCHEMA, _merge_latest, compact_every)
 
 
 def usable_latest(state: DataFrame) -> DataFrame:
     return state.where(F.col("effect_time_left") >= 0).select(*ords.ORDER_COLUMNS)
 
 
-def read_latest_state(spark: SparkSession, state_root: str) -> DataFrame:
-    if not snapshots.committed_versions(spark, state_root):
-        return spark.createDataFrame([], LATEST_SCHEMA).select(*ords.ORDER_COLUMNS)
-    return usable_latest(snapshots.read_snapshot(spark, state_root, schema=LATEST_SCHEMA))
-
-
 def stream_latest_orders(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                          out_root: str | None = None, file_glob: str | None = ORDER_FILES,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 10) -> DataFrame:
     """Keep each product's latest orders current as order snapshots arrive."""
     source_dir = source_dir or tables_dir
     out_root = out_root or job_dir(spark, "stream_latest_orders", source_dir)
-    state_root = f"{out_root}/state"
+    log = latest_log(spark, f"{out_root}/state", compact_every)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, state_root, batch, batch_id)
+        log.append(ords.latest_orders_all(batch.select(*ords.ORDER_COLUMNS)), batch_id)
 
     stream = order_stream(spark, source_dir, file_glob, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
                         .foreachBatch(per_batch))
-    return read_latest_state(spark, state_root)
+    return usable_latest(log.read())
 
 
-PRICE_SCHEMA = "product_id bigint, new_price double"
+PRICE_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()),
+                             T.StructField("new_price", T.DoubleType())])
 
 
 def stream_reprice_new_orders(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                               out_root: str | None = None, model_key: str = mdl.DEFAULT_KEY,
                               min_price: float = MIN_PRICE, max_price: float = MAX_PRICE,
                               file_glob: str | None = ORDER_FILES,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = 10) -> DataFrame:
     """Reprice the products each arriving batch touches and merge their current prices.
 
-    Each batch updates the latest-order state, reprices only the touched products from
-    their latest orders so far (rules of the unlimited repricing job), replaces those
-    products' prices in the price table and writes a new product snapshot in which
-    only current prices change.
+    Each batch records its latest orders, reads the state of only the products it
+    touches, reprices them with the rules of the unlimited repricing job and records
+    their new prices (a NULL marks a product that no longer gets one). When the stream
+    has caught up, the product table is written as a new snapshot in which only the
+    current prices of priced products change.
     """
     source_dir = source_dir or tables_dir
     out_root = out_root or job_dir(spark, "stream_reprice", tables_dir, source_dir, model_key)
-    state_root, prices_root = f"{out_root}/latest", f"{out_root}/prices"
+    latest = latest_log(spark, f"{out_root}/latest", compact_every)
+    prices = Changelog(spark, f"{out_root}/prices", PRICE_SCHEMA, last_writer_wins(["product_id"]),
+                       compact_every)
     products = tables.products(spark, tables_dir)
     promotions = tables.promotions(spark, tables_dir)
     model = mdl.load_model(tables.models(spark, tables_dir), model_key)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        state = usable_latest(merge_latest(spark, state_root, batch, batch_id))
+        latest.append(ords.latest_orders_all(batch.select(*ords.ORDER_COLUMNS)), batch_id)
         touched = batch.select("product_id").distinct()
+        state = usable_latest(latest.read(upto=batch_id, keys=touched, key_cols=["product_id"]))
         rows = feat.features_latest(products, state, promotions, touched)
         fresh = pricing.one_price_per_product(price_rows(rows, model, min_price, max_price))
-        previous = _read_previous(spark, prices_root, batch_id, PRICE_SCHEMA)
-        kept = previous.join(touched, "product_id", "left_anti")
-        snapshots.write_snapshot(kept.unionByName(fresh), prices_root, _version(batch_id))
-        current = snapshots.read_snapshot(spark, prices_root, _version(batch_id))
-        snapshots.write_snapshot(pricing.apply_price_updates(products, current).drop("applied"),
-                                 f"{out_root}/products", _version(batch_id))
+        prices.append(touched.join(fresh, "product_id", "left"), batch_id)
 
     stream = order_stream(spark, source_dir, file_glob, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
                         .foreachBatch(per_batch))
-    if not snapshots.committed_versions(spark, prices_root):
-        return spark.createDataFrame([], "product_id bigint, current_price double")
-    return (snapshots.read_snapshot(spark, prices_root)
-            .select("product_id", F.col("new_price").alias("current_price")))
+    current = prices.read().where(F.col("new_price").isNotNull()).select("product_id", "new_price")
+    done = snapshots.committed_versions(spark, prices.changes_root)
+    if done:
+        snapshots.write_snapshot(pricing.apply_price_updates(products, current).drop("applied"),
+                                 f"{out_root}/products", done[-1])
+    return current.select("product_id", F.col("new_price").alias("current_price"))
 
 
-COUNT_SCHEMA = "user_id bigint, trade_date date, pay_count bigint"
+COUNT_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
+                             T.StructField("trade_date", T.DateType()),
+                             T.StructField("pay_count", T.LongType())])
 
 
 def stream_daily_order_counts(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
                               out_root: str | None = None, file_glob: str | None = ORDER_FILES,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = 10) -> DataFrame:
     """Maintain distinct paid orders per vendor and day, never dropping late rows.
 
     Repeats are removed by streaming deduplication on order_id (state kept in the
     checkpoint), each order is joined to its static catalogue row, and the running
-    counts emitted in update mode are merged into a versioned counts table.
+    counts emitted in update mode are recorded in a changelog where the newest count of
+    a (vendor, day) wins.
     """
     source_dir = source_dir or tables_dir
     out_root = out_root or job_dir(spark, "stream_daily_counts", tables_dir, source_dir)
-    counts_root = f"{out_root}/counts"
+    log = Changelog(spark, f"{out_root}/counts", COUNT_SCHEMA,
+                    last_writer_wins(["user_id", "trade_date"]), compact_every)
     vendors = tables.products(spark, tables_dir).where(F.col("user_id").isNotNull()) \
         .select("product_id", "user_id")
     stream = order_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -178,17 +172,12 @@ def stream_daily_order_counts(spark: SparkSession, tables_dir: str, source_dir:
               .agg(F.count(F.lit(1)).alias("pay_count")))
 
     def per_batch(updated: DataFrame, batch_id: int) -> None:
-        previous = _read_previous(spark, counts_root, batch_id, COUNT_SCHEMA)
-        kept = previous.join(updated.select("user_id", "trade_date"), ["user_id", "trade_date"],
-                             "left_anti")
-        snapshots.write_snapshot(kept.unionByName(updated), counts_root, _version(batch_id))
+        log.append(updated, batch_id)
 
     run_until_caught_up(counts.writeStream.outputMode("update")
                         .option("checkpointLocation", f"{out_root}/checkpoint")
                         .foreachBatch(per_batch))
-    if not snapshots.committed_versions(spark, counts_root):
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return snapshots.read_snapshot(spark, counts_root)
+    return log.read()
 
 
 def stream_daily_counts_watermarked(spark: SparkSession, tables_dir: str,

@@ -39,7 +39,8 @@ def _all(spark):
 def test_stream_latest_orders_matches_batch_and_restarts_cleanly(spark, tmp_path):
     folder = _landing(spark, tmp_path)
     out_root = str(tmp_path / "out")
-    kwargs = dict(source_dir=folder, out_root=out_root, file_glob=None, max_files_per_trigger=1)
+    kwargs = dict(source_dir=folder, out_root=out_root, file_glob=None, max_files_per_trigger=1,
+                  compact_every=2)
     got = jobs.stream_latest_orders(spark, tables_dir("sf0.001"), **kwargs)
     want = ords.latest_order_snapshot(_all(spark))
     cols = want.columns
@@ -95,3 +96,26 @@ def test_watermarked_counts_close_days_and_match_exact_counts(spark, tmp_path):
     # days closed by the watermark keep their on-time counts; the late row is dropped
     assert counts[dt.date(2025, 3, 1)] == 1 and counts[dt.date(2025, 3, 2)] == 2
     assert all(counts[d] == d.day for d in counts)
+
+
+def test_stream_reprice_matches_batch_repricing(spark, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pricewell.plans import reprice
+    from pricewell.sources import tables
+
+    d = tables_dir("sf0.001")
+    # the small table split into five files in arrival order, to arrive as five batches
+    orders = tables.order_snapshots(spark, d)
+    ranked = orders.withColumn("_part", F.ntile(5).over(Window.orderBy("ingested_at", "order_id")))
+    folder = str(tmp_path / "landing")
+    for part in range(1, 6):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1) \
+            .write.mode("append").parquet(folder)
+    got = jobs.stream_reprice_new_orders(spark, d, source_dir=folder, out_root=str(tmp_path / "r"),
+                                         file_glob=None, max_files_per_trigger=1, compact_every=2)
+    want = reprice.reprice_all_products(spark, d, out_root=str(tmp_path / "batch"))
+    got_map = {r["product_id"]: r["current_price"] for r in got.collect()}
+    want_map = {r["product_id"]: r["new_price"] for r in want.collect()}
+    assert got_map == want_map and got_map
