@@ -84,7 +84,7 @@ class Changelog:
 def last_writer_wins(key_cols: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Merge keeping, per key, the row of the newest batch (map-side combined)."""
     def merge(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in key_cols]
+        rest = [c for c in rows.columns if c not in key_cols and c != BATCH]
         return (rows.groupBy(*key_cols).agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_r"))
                 .select(*key_cols, *[F.col(f"_r.{c}").alias(c) for c in rest]))
     return merge
