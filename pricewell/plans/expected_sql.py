@@ -231,6 +231,14 @@ used AS (SELECT DISTINCT k.product_id, k.model_key, c.version FROM keyed k JOIN
 SELECT p.product_id, u.model_key, u.version, q.current_price AS old_price, p.new_price
 FROM prices p JOIN products q USING (product_id) JOIN used u USING (product_id)"""
 
+KEYED_MODEL_COVERAGE = f"""WITH {_latest()},{TOP},{_features()},
+current AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY model_key
+            ORDER BY version DESC) AS rn FROM models) WHERE rn = 1),
+served AS (SELECT DISTINCT f.product_id, CASE WHEN c.model_key IS NOT NULL THEN 'own' ELSE 'default' END AS served_by
+           FROM features f LEFT JOIN current c ON CAST(f.product_id AS VARCHAR) = c.model_key)
+SELECT served_by, count(*) AS products, count(*) / sum(count(*)) OVER () AS share
+FROM served GROUP BY served_by"""
+
 WRITE_PRICE_UPDATES = f"""{RECENT}
 SELECT q.product_id, q.user_id, q.initial_price, q.cost_price,
        coalesce(p.new_price, q.current_price) AS current_price, p.new_price IS NOT NULL AS applied

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,6 +191,18 @@ def keyed_price_rows(inputs: Inputs, n: int = CANDIDATES, default_key: str = mdl
     return rows.join(F.broadcast(versions), "model_key", "left")
 
 
+def keyed_model_coverage(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
+                         default_key: str = mdl.DEFAULT_KEY) -> DataFrame:
+    """How many recent candidates their own product model serves, and how many the default."""
+    rows = keyed_price_rows(read_inputs(spark, tables_dir), n, default_key)
+    served = (rows.select("product_id", "model_key").distinct()
+              .withColumn("served_by", F.when(F.col("model_key") == F.col("product_id").cast("string"),
+                                              "own").otherwise("default")))
+    counts = served.groupBy("served_by").agg(F.count(F.lit(1)).alias("products"))
+    total = F.sum("products").over(Window.partitionBy(F.lit(1)))
+    return counts.withColumn("share", F.col("products") / total)
+
+
 def reprice_keyed_models(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
                          default_key: str = mdl.DEFAULT_KEY, min_price: float = MIN_PRICE,
                          max_price: float = MAX_PRICE, out_root: str | None = None) -> DataFrame:

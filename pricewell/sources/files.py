@@ -64,6 +64,34 @@ def read_daily_counts_csv(spark: SparkSession, path: str) -> DataFrame:
                       F.col(by_lower["pay_count"]).cast("bigint").alias("pay_count"))
 
 
+TRAINING_CSV = T.StructType([T.StructField(c, T.DoubleType()) for c in
+                             ["initial_price", "inventory_rate", "product_score", "shop_score",
+                              "active_time_left", "product_cost", "target_price"]])
+CORRUPT = "_corrupt_record"
+
+
+def read_training_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read labelled training CSV files: (typed rows, rejected lines with their file).
+
+    The header line of each file is skipped whatever its names, and the seven fields are
+    bound by position to the declared schema. Lines that do not fit it (wrong field
+    count, non-numeric or empty fields) are kept whole in a corrupt-record column and
+    returned separately for quarantine.
+    """
+    schema = T.StructType(TRAINING_CSV.fields + [T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT).option("ignoreLeadingWhiteSpace", True)
+           .option("ignoreTrailingWhiteSpace", True).option("recursiveFileLookup", True).csv(path)
+           .withColumn("file_name", F.input_file_name()))
+    incomplete = F.lit(False)
+    for c in TRAINING_CSV.fieldNames():
+        incomplete = incomplete | F.col(c).isNull() | F.isnan(F.col(c))
+    bad = F.col(CORRUPT).isNotNull() | incomplete
+    rows = raw.where(~bad).select("file_name", *TRAINING_CSV.fieldNames())
+    rejected = raw.where(bad).select("file_name", F.coalesce(F.col(CORRUPT), F.lit("")).alias("line"))
+    return rows, rejected
+
+
 RUN_DATE = "run_date"
 
 

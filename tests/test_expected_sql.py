@@ -25,6 +25,7 @@ CASES = {
     "bound_price": (reprice.bound_price, R.BOUND_PRICE),
     "reprice_recent_products": (reprice.reprice_recent_products, R.REPRICE_RECENT_PRODUCTS),
     "reprice_keyed_models": (reprice.reprice_keyed_models, R.REPRICE_KEYED_MODELS),
+    "keyed_model_coverage": (reprice.keyed_model_coverage, R.KEYED_MODEL_COVERAGE),
     "reprice_legacy_averaged": (reprice.reprice_legacy_averaged, R.REPRICE_LEGACY_AVERAGED),
     "reprice_point_in_time": (reprice.reprice_point_in_time, R.REPRICE_POINT_IN_TIME),
     "write_price_updates": (reprice.write_price_updates, R.WRITE_PRICE_UPDATES),

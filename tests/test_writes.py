@@ -73,3 +73,20 @@ def test_price_json_round_trip(spark, tmp_path):
     path = files.write_price_json(prices, str(tmp_path / "json"))
     back = sorted(files.read_price_json(spark, path).collect())
     assert back == [(1, 12.0, "success"), (2, 19.5, "success")]
+
+
+def test_training_csv_files_bind_by_position_and_reject_bad_lines(spark, tmp_path):
+    # made-up training file: a header with other names, good lines, and malformed ones
+    folder = tmp_path / "train_data" / "0000"
+    folder.mkdir(parents=True)
+    (folder / "gen_000_target_price_train.csv").write_text(
+        '"A","B","C","D","E","F","G"\n'
+        "17,0.09,0.21,1,0.11,13.6,16.49\n"
+        '15, 0.09 ,"0.83",0.81,0.22,12,15.33\n'
+        "15,0.09,nan,0.81,0.22,12,15.33\n"
+        "15,0.09,0.83,0.81,0.22,12\n"
+        "15,0.09,,0.81,0.22,12,15.33\n")
+    rows, rejected = files.read_training_csv(spark, str(tmp_path / "train_data"))
+    got = sorted(tuple(r)[1:] for r in rows.collect())
+    assert got == [(15.0, 0.09, 0.83, 0.81, 0.22, 12.0, 15.33), (17.0, 0.09, 0.21, 1.0, 0.11, 13.6, 16.49)]
+    assert rejected.count() == 3
