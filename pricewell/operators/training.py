@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewell.schemas import FEATURES
+from pricewell.sources.snapshots import write_table
 
 LAYER_SIZES = (6, 10, 10, 1)
 
@@ -217,18 +218,15 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     """
     spark = rows.sparkSession
     _ship_kernel()
-    sharded_path = f"{work_dir}/shards"
-    (assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"),
-                   cfg.shard_rows, cfg.seed)
-     .repartition("model_key", "shard").write.mode("overwrite").parquet(sharded_path))
+    shards = assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"),
+                           cfg.shard_rows, cfg.seed).repartition("model_key", "shard")
+    sharded_path = write_table(shards, f"{work_dir}/shards")
     sharded = spark.read.parquet(sharded_path)
-    layout_path = f"{work_dir}/layout"
-    sharded.select("model_key", "shard").distinct().write.mode("overwrite").parquet(layout_path)
-    layout = spark.read.parquet(layout_path)
-    init_path = f"{work_dir}/state/init"
-    (layout.select("model_key").distinct().groupBy("model_key")
-     .applyInPandas(_init_fn(cfg), STATE_SCHEMA).write.mode("overwrite").parquet(init_path))
-    state = spark.read.schema(STATE_SCHEMA).parquet(init_path)
+    layout = spark.read.parquet(write_table(sharded.select("model_key", "shard").distinct(),
+                                            f"{work_dir}/layout"))
+    init = (layout.select("model_key").distinct().groupBy("model_key")
+            .applyInPandas(_init_fn(cfg), STATE_SCHEMA))
+    state = spark.read.schema(STATE_SCHEMA).parquet(write_table(init, f"{work_dir}/state/init"))
     most_shards = layout.groupBy("model_key").count().agg(F.max("count")).first()[0] or 1
     # With one shard per key, averaging is the identity, so one round does the same work.
     rounds = cfg.rounds if most_shards > 1 else 1
@@ -239,8 +237,7 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
                        .cogroup(spread.groupBy("model_key", "shard"))
                        .applyInPandas(_round_fn(cfg, steps, round_no), STATE_SCHEMA))
         averaged = shard_state.groupBy("model_key").applyInPandas(_average, STATE_SCHEMA)
-        path = f"{work_dir}/state/round={round_no}"
-        averaged.write.mode("overwrite").parquet(path)
+        path = write_table(averaged, f"{work_dir}/state/round={round_no}")
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
     return state.select("model_key", "n_rows", "params")
 

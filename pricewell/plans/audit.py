@@ -95,9 +95,8 @@ def validate_order_snapshots(spark: SparkSession, tables_dir: str,
     """
     out_root = out_root or job_dir(spark, "validate_orders", tables_dir)
     checked_path = f"{out_root}/checked"
-    snapshots.write_table(audits.validate_orders(tables.order_snapshots(spark, tables_dir)),
-                          checked_path)
-    checked = spark.read.parquet(checked_path)
-    snapshots.write_table(audits.accepted_orders(checked), f"{out_root}/clean")
+    checked = spark.read.parquet(snapshots.write_table(
+        audits.validate_orders(tables.order_snapshots(spark, tables_dir)), checked_path))
+    clean = snapshots.write_table(audits.accepted_orders(checked), f"{out_root}/clean")
     snapshots.write_table(audits.rejected_orders(checked), f"{out_root}/quarantine")
-    return spark.read.parquet(f"{out_root}/clean")
+    return spark.read.parquet(clean)

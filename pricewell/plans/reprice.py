@@ -88,8 +88,8 @@ def commit_prices(spark: SparkSession, products: DataFrame, prices: DataFrame, o
     back from the written prices with each product's old price.
     """
     prices_path = f"{out_root}/prices/{snapshots.VERSION_PREFIX}{version}"
-    snapshots.write_table(prices.select("product_id", "new_price"), prices_path)
-    written = spark.read.parquet(prices_path)
+    written = spark.read.parquet(snapshots.write_table(prices.select("product_id", "new_price"),
+                                                       prices_path))
     updated = pricing.apply_price_updates(products, written).drop("applied")
     snapshots.write_snapshot(updated, f"{out_root}/products", version)
     old = products.select("product_id", F.col("current_price").alias("old_price"))
@@ -251,8 +251,7 @@ def write_price_updates(spark: SparkSession, tables_dir: str, n: int = CANDIDATE
     version = f"updates-n{n}"
     out_root = out_root or job_dir(spark, "price_updates", tables_dir, version)
     prices_path = f"{out_root}/prices/{snapshots.VERSION_PREFIX}{version}"
-    snapshots.write_table(recent_prices(inputs, n), prices_path)
-    written = spark.read.parquet(prices_path)
+    written = spark.read.parquet(snapshots.write_table(recent_prices(inputs, n), prices_path))
     path = snapshots.write_snapshot(pricing.apply_price_updates(inputs.products, written),
                                     f"{out_root}/products", version)
     if not snapshots.is_committed(spark, path):

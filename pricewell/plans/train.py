@@ -55,21 +55,19 @@ def parse_csv_with_defaults(spark: SparkSession, tables_dir: str,
 def ingest_training_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Load every training file into a typed table partitioned by key, kind and batch.
 
-    Rejected lines go to a quarantine table with their reason. Partitions are
-    replaced file by file (dynamic overwrite), so a rerun replaces a file's rows and
-    never duplicates them. Returns the per-file line accounting.
+    Rejected lines go to a quarantine table with their reason. Each run writes a new
+    attempt of both tables, which readers take in place of the older one, so a rerun
+    replaces the files' rows and never duplicates them. Returns the per-file line
+    accounting.
     """
     out_root = out_root or job_dir(spark, "ingest_training_files", tables_dir)
     classified = classified_lines(spark, tables_dir)
     work = f"{out_root}/classified"
-    snapshots.write_table(classified, work)
-    classified = spark.read.parquet(work)
-    (td.with_file_parts(td.loaded_rows(classified))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model_key", "kind", "export_batch").parquet(f"{out_root}/rows"))
-    (td.with_file_parts(td.rejected_lines(classified))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model_key", "kind", "export_batch").parquet(f"{out_root}/quarantine"))
+    classified = spark.read.parquet(snapshots.write_table(classified, work))
+    parts = ["model_key", "kind", "export_batch"]
+    snapshots.write_table(td.with_file_parts(td.loaded_rows(classified)), f"{out_root}/rows", parts)
+    snapshots.write_table(td.with_file_parts(td.rejected_lines(classified)), f"{out_root}/quarantine",
+                          parts)
     return td.file_accounting(classified)
 
 
@@ -243,15 +241,15 @@ def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
     registry.seed(spark, registry_root, tables.models(spark, tables_dir))
     summary_path = f"{out_root}/summary/run={run_id}"
     batch = registry.batch_path(registry_root, run_id)
-    if snapshots.is_committed(spark, batch) and snapshots.is_committed(spark, summary_path):
-        return spark.read.parquet(summary_path)
+    if (snapshots.latest_attempt(spark, batch) is not None
+            and snapshots.latest_attempt(spark, summary_path) is not None):
+        return snapshots.read_table(spark, summary_path)
 
     parsed = parsed_rows(spark, tables_dir)
     if keys is not None:
         parsed = parsed.where(F.col("model_key").isin(*keys))
     parsed_path = f"{out_root}/work/{run_id}/parsed"
-    snapshots.write_table(parsed, parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    parsed = spark.read.parquet(snapshots.write_table(parsed, parsed_path))
 
     stats = clean_stats(parsed)
     z = standardize_by_key(parsed.where(F.col("kind").isin("train", "test")), stats)
@@ -264,16 +262,15 @@ def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
                                       fitted)
     rows = model_rows(fitted, stats, versions, saved_at)
     rows_path = f"{out_root}/work/{run_id}/models"
-    snapshots.write_table(rows, rows_path)
-    rows = spark.read.parquet(rows_path)
+    rows = spark.read.parquet(snapshots.write_table(rows, rows_path))
     test = parsed.where(F.col("kind") == "test")
     errors = keyed_test_error(test, rows)
     final = rows.join(errors.select("model_key", F.col("mse").alias("test_mse")), "model_key", "left")
     summary = (final.join(counts, "model_key")
                .select("model_key", "version", "n_train", "n_test", "test_mse"))
-    snapshots.write_table(summary, summary_path)
+    written = snapshots.write_table(summary, summary_path)
     registry.append(spark, registry_root, final, run_id)
-    return spark.read.parquet(summary_path)
+    return spark.read.parquet(written)
 
 
 def train_price_model(spark: SparkSession, tables_dir: str, model_key: str = DEFAULT_KEY,

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewell.sources import snapshots
+
 PRICE_JSON = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("tarPrice", T.DoubleType()),
@@ -21,11 +23,10 @@ PRICE_JSON = T.StructType([
 
 
 def write_price_json(prices: DataFrame, path: str, message: str = "success") -> str:
-    """Write one JSON line per price: product_id, tarPrice and a message."""
-    (prices.select("product_id", F.col("new_price").alias("tarPrice"),
-                   F.lit(message).alias("message"))
-     .write.mode("overwrite").json(path))
-    return path
+    """Write one JSON line per price: product_id, tarPrice and a message; return the folder."""
+    records = prices.select("product_id", F.col("new_price").alias("tarPrice"),
+                            F.lit(message).alias("message"))
+    return snapshots.write_table(records, path, fmt="json")
 
 
 def price_json_lines(prices: DataFrame, message: str = "success") -> DataFrame:
@@ -40,10 +41,9 @@ def read_price_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_with_header(df: DataFrame, path: str, quote_all: bool = False) -> str:
-    """Write a folder of CSV part files, each with a header line."""
-    (df.write.mode("overwrite").option("header", True).option("quoteAll", quote_all)
-     .csv(path))
-    return path
+    """Write a folder of CSV part files, each with a header line; return the folder."""
+    return snapshots.write_table(df, path, fmt="csv",
+                                 options={"header": True, "quoteAll": quote_all})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -98,18 +98,29 @@ RUN_DATE = "run_date"
 def write_dated_csv(df: DataFrame, root: str, run_date: dt.date) -> str:
     """Write rows as CSV with a header under ``root/run_date=YYYY-MM-DD``.
 
-    Only that run date's folder is replaced; other run dates stay as they are.
+    A rewrite of a run date supersedes that date's earlier export; other run dates
+    stay as they are. Returns the written folder.
     """
     path = f"{root.rstrip('/')}/{RUN_DATE}={run_date.isoformat()}"
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    return snapshots.write_table(df, path, fmt="csv", options={"header": True})
 
 
 def read_dated_csv(spark: SparkSession, root: str, schema: T.StructType,
                    run_date: dt.date | None = None) -> DataFrame:
     """Read dated CSV exports with a declared schema, adding ``run_date`` from the folder."""
-    full = T.StructType(schema.fields + [T.StructField(RUN_DATE, T.DateType())])
-    df = spark.read.option("header", True).schema(full).csv(root.rstrip("/"))
+    dates = sorted(n[len(RUN_DATE) + 1:] for n in snapshots.list_children(spark, root)
+                   if n.startswith(f"{RUN_DATE}="))
     if run_date is not None:
-        df = df.where(F.col(RUN_DATE) == F.lit(run_date))
-    return df
+        dates = [d for d in dates if d == run_date.isoformat()]
+    parts = []
+    for d in dates:
+        folder = snapshots.latest_attempt(spark, f"{root.rstrip('/')}/{RUN_DATE}={d}")
+        if folder is not None:
+            parts.append(spark.read.option("header", True).schema(schema).csv(folder)
+                         .withColumn(RUN_DATE, F.lit(dt.date.fromisoformat(d))))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(RUN_DATE, T.DateType())]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -8,6 +8,7 @@ the new prices in parallel and then applies them with one UPDATE in one transact
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,26 +42,30 @@ UPDATE_SQL = ("UPDATE {table} SET current_price = (SELECT s.new_price FROM {stag
               "WHERE product_id IN (SELECT product_id FROM {staging})")
 
 
-def update_prices(spark: SparkSession, prices: DataFrame, url: str, table: str, staging_table: str,
-                  properties: dict[str, str] | None = None,
+def update_prices(spark: SparkSession, prices: DataFrame, url: str, table: str,
+                  staging_prefix: str = "price_staging", properties: dict[str, str] | None = None,
                   connect: Callable | None = None, batch_size: int = 10_000) -> bool:
     """Set current_price by product_id in one commit; never inserts. Returns success.
 
-    The prices are written to ``staging_table`` by the executors (JDBC batches), then one
-    UPDATE joins the staging table to ``table`` inside a single transaction, which is
-    rolled back if it fails.
+    The prices are written by the executors (JDBC batches) to a staging table created
+    for this call only, then one UPDATE joins it to ``table`` inside a single
+    transaction, rolled back on failure. The staging table, made by this call, is
+    dropped afterwards.
     """
     props = dict(properties or {})
-    (prices.select("product_id", "new_price").write.mode("overwrite")
-     .option("batchsize", batch_size).jdbc(url, staging_table, properties=props))
+    staging = f"{staging_prefix}_{uuid.uuid4().hex[:12]}"
+    (prices.select("product_id", "new_price").write.mode("errorifexists")
+     .option("batchsize", batch_size).jdbc(url, staging, properties=props))
     conn = (connect or jvm_connection)(spark, url, props)
     try:
         conn.setAutoCommit(False)
-        conn.createStatement().executeUpdate(UPDATE_SQL.format(table=table, staging=staging_table))
+        conn.createStatement().executeUpdate(UPDATE_SQL.format(table=table, staging=staging))
         conn.commit()
         return True
     except Exception:
         conn.rollback()
         return False
     finally:
+        conn.setAutoCommit(True)
+        conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
         conn.close()

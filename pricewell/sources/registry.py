@@ -3,7 +3,8 @@
 The registry is a folder of committed batches, one per registering run
 (``batch=<run_id>``). A run appends by writing its own batch; a run id already
 committed is never written again, so a restarted run cannot register twice, and no
-earlier row is ever rewritten or deleted. Readers see the union of committed batches.
+earlier row is ever rewritten or deleted. Readers see the union of committed batches,
+one committed attempt each (an attempt interrupted before its commit is ignored).
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ def batch_path(registry_root: str, run_id: str) -> str:
 
 
 def committed_batches(spark: SparkSession, registry_root: str) -> list[str]:
-    return sorted(n[len(BATCH_PREFIX):] for n in snapshots.list_children(spark, registry_root)
-                  if n.startswith(BATCH_PREFIX)
-                  and snapshots.is_committed(spark, batch_path(registry_root, n[len(BATCH_PREFIX):])))
+    names = [n[len(BATCH_PREFIX):] for n in snapshots.list_children(spark, registry_root)
+             if n.startswith(BATCH_PREFIX)]
+    return sorted(b for b in names
+                  if snapshots.latest_attempt(spark, batch_path(registry_root, b)) is not None)
 
 
 def read_registry(spark: SparkSession, registry_root: str,
@@ -33,17 +35,16 @@ def read_registry(spark: SparkSession, registry_root: str,
     batches = [b for b in committed_batches(spark, registry_root) if b != exclude_run]
     if not batches:
         return spark.createDataFrame([], MODELS)
-    paths = [batch_path(registry_root, b) for b in batches]
+    paths = [snapshots.latest_attempt(spark, batch_path(registry_root, b)) for b in batches]
     return spark.read.schema(MODELS).parquet(*paths)
 
 
 def append(spark: SparkSession, registry_root: str, rows: DataFrame, run_id: str) -> bool:
     """Append ``rows`` as run ``run_id``; returns False when that run was already registered."""
     path = batch_path(registry_root, run_id)
-    if snapshots.is_committed(spark, path):
+    if snapshots.latest_attempt(spark, path) is not None:
         return False
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in MODELS.fields]) \
-        .write.mode("overwrite").parquet(path)
+    snapshots.write_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in MODELS.fields]), path)
     return True
 
 

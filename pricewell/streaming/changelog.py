@@ -1,7 +1,8 @@
 """Keyed stream state kept as an append-only changelog with periodic compaction.
 
-Each micro-batch writes only its own changes, to a folder named by its batch id, so a
-replayed batch replaces its folder and never adds rows twice; the cost of a batch is
+Each micro-batch writes only its own changes, to a version named by its batch id; a
+replayed batch writes a new attempt of that version and readers take one attempt per
+version, so no change is counted twice; the cost of a batch is
 proportional to the batch, not to the state. Every ``compact_every`` batches the
 newest compaction and the changes after it are merged into a new compaction. A reader
 merges the newest compaction with the (at most ``compact_every``) newer change folders,
@@ -56,8 +57,9 @@ class Changelog:
              key_cols: list[str] | None = None) -> DataFrame:
         """Current state after batch ``upto`` (all batches by default)."""
         base, changes = self._parts(upto)
-        paths = ([snapshots.version_path(self.compacted_root, _version(base))] if base is not None else [])
-        paths += [snapshots.version_path(self.changes_root, _version(v)) for v in changes]
+        paths = ([snapshots.version_folder(self.spark, self.compacted_root, _version(base))]
+                 if base is not None else [])
+        paths += [snapshots.version_folder(self.spark, self.changes_root, _version(v)) for v in changes]
         if not paths:
             return self.merge(self.spark.createDataFrame([], self.schema))
         rows = self.spark.read.schema(self.schema).parquet(*paths)

@@ -219,8 +219,8 @@ def stream_validate_orders(spark: SparkSession, tables_dir: str, source_dir: str
     """Validate arriving orders: clean rows to one table, rejected rows with a reason to another.
 
     Repeats are removed across batches by streaming deduplication on order_id. Each
-    micro-batch writes its own folder in both tables, so a replayed batch replaces its
-    folder instead of adding rows.
+    micro-batch writes its own version in both tables, and readers take one committed
+    attempt per version, so a replayed batch never adds rows twice.
     """
     source_dir = source_dir or tables_dir
     out_root = out_root or job_dir(spark, "stream_validate_orders", source_dir)
@@ -229,13 +229,16 @@ def stream_validate_orders(spark: SparkSession, tables_dir: str, source_dir: str
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = audits.validate_orders(batch)
-        path = f"batch={_version(batch_id)}"
+        path = f"{snapshots.VERSION_PREFIX}{_version(batch_id)}"
         snapshots.write_table(audits.accepted_orders(checked), f"{clean_root}/{path}")
         snapshots.write_table(audits.rejected_orders(checked), f"{quarantine_root}/{path}")
 
     run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
                         .foreachBatch(per_batch))
-    if not snapshots.exists(spark, clean_root):
-        return spark.createDataFrame([], audits.accepted_orders(
-            audits.validate_orders(tables.order_snapshots(spark, tables_dir))).schema)
-    return spark.read.parquet(clean_root).drop("batch")
+    folders = [snapshots.version_folder(spark, clean_root, v)
+               for v in snapshots.committed_versions(spark, clean_root)]
+    schema = audits.accepted_orders(audits.validate_orders(
+        spark.createDataFrame([], ORDER_SNAPSHOTS))).schema
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
