@@ -51,7 +51,9 @@ def non_candidate_products(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 def late_order_audit(orders: DataFrame, late_hours: float = 24.0) -> DataFrame:
     """Per order day: distinct orders, those ingested more than ``late_hours`` late, worst delay."""
-    timed = distinct_orders(orders.where(F.col("order_time").isNotNull()))
+    # Repeats are exact copies, so deduplicating only the columns used keeps the shuffle narrow.
+    timed = distinct_orders(orders.where(F.col("order_time").isNotNull())
+                            .select("order_id", "order_time", "ingested_at"))
     delay = micros_between("order_time", "ingested_at")
     return (timed.groupBy(F.to_date("order_time").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -130,13 +132,14 @@ def feature_null_audit(features: DataFrame) -> DataFrame:
 
 def clip_scores(orders: DataFrame, column: str = "effect_time_left") -> DataFrame:
     """One row per order with ``column`` clipped to [0, 1]."""
-    return distinct_orders(orders).select("order_id", clip_unit(column).alias("clipped"))
+    return distinct_orders(orders.select("order_id", column)).select(
+        "order_id", clip_unit(column).alias("clipped"))
 
 
 def scale_ratings(orders: DataFrame, max_score: float = 5.0) -> DataFrame:
     """One row per order with both ratings as shares of ``max_score``."""
     parsed = plain_decimal("vendor_score")
-    return distinct_orders(orders).select(
+    return distinct_orders(orders.select("order_id", "product_score", "vendor_score")).select(
         "order_id",
         (F.col("product_score") / F.lit(max_score)).alias("product_score"),
         (parsed / F.lit(max_score)).alias("shop_score"),

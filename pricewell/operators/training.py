@@ -159,7 +159,7 @@ def assign_shards(rows: DataFrame, shard_rows: int, seed: int) -> DataFrame:
     """Give each row a shard within its key; a key gets ceil(rows / shard_rows) shards."""
     counts = rows.groupBy("model_key").agg(F.count(F.lit(1)).alias("_n"))
     shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(shard_rows))).cast("int")
-    return (rows.join(F.broadcast(counts.withColumn("_shards", shards).drop("_n")), "model_key")
+    return (rows.join(counts.withColumn("_shards", shards).drop("_n"), "model_key")
             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "file_name", "line_no"),
                                         F.col("_shards")).cast("int"))
             .drop("_shards"))
