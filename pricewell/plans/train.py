@@ -226,12 +226,9 @@ def evaluate_keyed_models(spark: SparkSession, tables_dir: str,
 
 # ---- training jobs -----------------------------------------------------------------
 
-TRAINED_AT = dt.datetime(2025, 10, 1)
-
-
 def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
                  cfg: trn.TrainConfig, run_id: str, out_root: str,
-                 saved_at: dt.datetime = TRAINED_AT) -> DataFrame:
+                 saved_at: dt.datetime | None = None) -> DataFrame:
     """Train, evaluate and register one network per key; return the run summary.
 
     The summary is written before the registry batch, and a run whose batch is already
@@ -260,6 +257,7 @@ def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
                    F.count(F.when(F.col("kind") == "test", 1)).alias("n_test")))
     versions = registry.next_versions(registry.read_registry(spark, registry_root, exclude_run=run_id),
                                       fitted)
+    saved_at = saved_at or dt.datetime.now().replace(microsecond=0)
     rows = model_rows(fitted, stats, versions, saved_at)
     rows_path = f"{out_root}/work/{run_id}/models"
     rows = spark.read.parquet(snapshots.write_table(rows, rows_path))
