@@ -71,3 +71,39 @@ def test_clip_and_margin(spark):
     assert got == [0.0, 0.0, 0.5, 1.0, None]
     assert one(spark, S.cost_from_margin("p", 0.2), "p double", [(10.0,), (None,)]) == [8.0, None]
     assert one(spark, S.scale_rating(F.col("x")), "x double", [(4.5,)]) == [0.9]
+
+
+def _python_bound(p, lo, hi):
+    if p is None or (isinstance(p, float) and math.isnan(p)):
+        return None
+    if hi is not None and p > hi:
+        return hi
+    if lo is not None and p < lo:
+        return lo
+    return float(round(p))  # Python rounds halves to even, as the rule asks
+
+
+def test_bound_to_band_matches_a_plain_statement_of_the_rule(spark):
+    import random
+
+    rng = random.Random(7)
+
+    def value():
+        r = rng.random()
+        if r < 0.1:
+            return None
+        if r < 0.15:
+            return float("nan")
+        if r < 0.3:
+            return float(rng.randint(0, 40)) + 0.5  # exact halves
+        return round(rng.uniform(-5, 45), 2)
+
+    rows = []
+    for _ in range(2000):
+        lo, hi = value(), value()
+        lo = None if lo is not None and math.isnan(lo) else lo
+        hi = None if hi is not None and math.isnan(hi) else hi
+        rows.append((value(), lo, hi))
+    got = one(spark, S.bound_to_band("p", "h", "l"), "p double, l double, h double", rows)
+    for (p, lo, hi), g in zip(rows, got):
+        assert g == _python_bound(p, lo, hi), (p, lo, hi, g)
