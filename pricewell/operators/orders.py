@@ -81,13 +81,15 @@ def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
     latest_times = last_order_time(orders).checkpoint()
     k = max(n * widen, 1)
     while k <= broadcast_max:
-        edge = (latest_times.orderBy(F.col("last_order_time").desc()).limit(k)
+        kth = latest_times.orderBy(F.col("last_order_time").desc()).limit(k) \
+            .agg(F.min("last_order_time")).scalar()
+        edge = (latest_times.where(F.col("last_order_time") >= kth)
                 .agg(F.min("last_order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
         if edge["c"] < k:  # fewer products than k: the plain plan is already small
             break
-        chosen = latest_times.where(F.col("last_order_time") >= F.lit(edge["t"])).select("product_id")
-        if chosen.count() > broadcast_max:
+        if edge["c"] > broadcast_max:
             break
+        chosen = latest_times.where(F.col("last_order_time") >= F.lit(edge["t"])).select("product_id")
         rows = latest_order_snapshot(
             orders.join(F.broadcast(chosen), "product_id", "left_semi")).checkpoint()
         nth = (rows.orderBy(F.col("order_time").desc(), F.col("product_id")).limit(n)
