@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.session import shared_dir
+from pricewell.sources.snapshots import materialize
 
 ORDER_COLUMNS = ["order_id", "product_id", "order_time", "inventory_rate", "product_score",
                  "vendor_score", "effect_time_left"]
@@ -77,8 +78,8 @@ def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
     it, the top ``n`` rows are the same as over all products. Otherwise ``k`` grows and
     the check repeats; once ``k`` covers every product the plain plan is used.
     """
-    shared_dir(orders.sparkSession)
-    latest_times = last_order_time(orders).checkpoint()
+    work = f"{shared_dir(orders.sparkSession)}/pricewell/work/recent-orders"
+    latest_times = materialize(last_order_time(orders), f"{work}/last-order-times")
     k = max(n * widen, 1)
     while k <= broadcast_max:
         kth = latest_times.orderBy(F.col("last_order_time").desc()).limit(k) \
@@ -90,8 +91,8 @@ def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
         if edge["c"] > broadcast_max:
             break
         chosen = latest_times.where(F.col("last_order_time") >= F.lit(edge["t"])).select("product_id")
-        rows = latest_order_snapshot(
-            orders.join(F.broadcast(chosen), "product_id", "left_semi")).checkpoint()
+        rows = materialize(latest_order_snapshot(
+            orders.join(F.broadcast(chosen), "product_id", "left_semi")), f"{work}/k={k}")
         nth = (rows.orderBy(F.col("order_time").desc(), F.col("product_id")).limit(n)
                .agg(F.min("order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
         if nth["c"] == n and nth["t"] >= edge["t"]:

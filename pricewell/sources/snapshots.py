@@ -71,6 +71,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return target
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once under ``path`` and read it back: computed once, lineage cut."""
+    return df.sparkSession.read.parquet(write_table(df, path))
+
+
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
                options: dict | None = None) -> DataFrame:
     """Read the newest committed attempt of the table at ``path``."""
