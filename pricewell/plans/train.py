@@ -128,7 +128,9 @@ def shuffle_batches(spark: SparkSession, tables_dir: str, seed: int = 42, epochs
                     batch_size: int = 128, model_key: str = DEFAULT_KEY) -> DataFrame:
     """Seeded shuffled mini-batches of a key's standardized train rows over epochs."""
     train = standardize_training(spark, tables_dir, model_key).where(F.col("kind") == "train")
-    return td.shuffle_batches(train, seed, epochs, batch_size)
+    work = f"{job_dir(spark, 'shuffle_batches', tables_dir, model_key)}/train-rows"
+    return td.shuffle_batches(snapshots.materialize(train.select("file_name", "line_no"), work),
+                              seed, epochs, batch_size)
 
 
 def ordered_batches(spark: SparkSession, tables_dir: str, batch_size: int = 100,
