@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from pricewell.functions.scalars import elapsed_fraction, parse_legacy_time, to_micros
 
-PROMOTION_COLUMNS = ["promotion_id", "product_id", "highest_price", "lowest_price",
-                     "effect_time", "expire_time"]
-
-
 def _moment(as_of: dt.datetime):
     return F.lit(as_of).cast("timestamp_ntz")
 

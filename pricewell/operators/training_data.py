@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.scalars import PLAIN_DECIMAL
-from pricewell.schemas import FEATURES, LABEL, TRAINING_COLUMNS
+from pricewell.schemas import LABEL, TRAINING_COLUMNS
 
 # Path layout of training files: train_data/{model_key}/gen_{NNN}_target_price_{kind}.csv
 PATH_KEY = r"^train_data/([^/]+)/"
@@ -95,10 +95,6 @@ def with_file_parts(rows: DataFrame) -> DataFrame:
     return rows.select("*", *file_parts())
 
 
-def rows_of(parsed: DataFrame, model_key: str, kinds: list[str]) -> DataFrame:
-    """Parsed rows of one model key's files of the given kinds (pruned by path)."""
-    return (with_file_parts(parsed)
-            .where((F.col("model_key") == F.lit(model_key)) & F.col("kind").isin(*kinds)))
 
 
 def file_accounting(classified: DataFrame) -> DataFrame:
@@ -110,38 +106,10 @@ def file_accounting(classified: DataFrame) -> DataFrame:
             .select("file_name", *file_parts()[:2], "lines", "loaded", "rejected"))
 
 
-def column_stats(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean and sample standard deviation of each column, in one pass."""
-    columns = columns or TRAINING_COLUMNS
-    aggs = []
-    for c in columns:
-        aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
-                 F.stddev_samp(c).alias(f"{c}__sd")]
-    one = rows.agg(*aggs)
-    return one.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"))
-        for c in columns])).alias("s")).select("s.*")
-
-
-def stats_dict(stats: DataFrame) -> dict[str, tuple[float | None, float | None]]:
-    """Collect the per-column statistics (one small row per column) to the driver."""
-    return {r["column_name"]: (r["mean"], r["stddev"]) for r in stats.collect()}
-
-
-def standardize(rows: DataFrame, stats: dict[str, tuple[float | None, float | None]],
-                columns: list[str] | None = None) -> DataFrame:
-    """Z-score columns with given statistics; NULL where the deviation is 0 or unknown."""
-    columns = columns or TRAINING_COLUMNS
-    out = []
-    for c in columns:
-        mean, sd = stats[c]
-        if mean is None or sd is None or sd == 0:
-            out.append(F.lit(None).cast("double").alias(c))
-        else:
-            out.append(((F.col(c) - F.lit(float(mean))) / F.lit(float(sd))).alias(c))
-    others = [c for c in rows.columns if c not in columns]
-    return rows.select(*others, *out)
+
+
+
+
 
 
 def split_features_label(rows: DataFrame, label: str = LABEL,
@@ -212,7 +180,3 @@ def ordered_batches(rows: DataFrame, batch_size: int, lines_per_bucket: int = 10
     return pos.select("file_name", "line_no",
                       F.floor((F.col("_pos") - 1) / batch_size).cast("bigint").alias("batch_id"))
 
-
-__all__ = ["FEATURES", "LABEL", "DEFAULT_FILL", "classify_lines", "parse_training_csv",
-           "file_accounting", "column_stats", "standardize", "split_features_label",
-           "shuffle_batches", "ordered_batches"]

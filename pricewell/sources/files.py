@@ -29,21 +29,12 @@ def write_price_json(prices: DataFrame, path: str, message: str = "success") ->
     return snapshots.write_table(records, path, fmt="json")
 
 
-def price_json_lines(prices: DataFrame, message: str = "success") -> DataFrame:
-    """The same records as JSON text, one per row, for callers that want strings."""
-    return prices.select(F.to_json(F.struct(
-        "product_id", F.col("new_price").alias("tarPrice"),
-        F.lit(message).alias("message"))).alias("value"))
 
 
 def read_price_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRICE_JSON).json(path)
 
 
-def write_csv_with_header(df: DataFrame, path: str, quote_all: bool = False) -> str:
-    """Write a folder of CSV part files, each with a header line; return the folder."""
-    return snapshots.write_table(df, path, fmt="csv",
-                                 options={"header": True, "quoteAll": quote_all})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
