@@ -68,6 +68,27 @@ def features_latest(products: DataFrame, latest: DataFrame, promotions: DataFram
             .select(*FEATURE_ROW_COLUMNS))
 
 
+def features_for_latest(products: DataFrame, latest: DataFrame, promotions: DataFrame) -> DataFrame:
+    """:func:`features_latest` when the candidates are every product in ``latest``.
+
+    The candidate set is the latest-order table itself, so no id set is derived and
+    semi-joined: catalogue rows are inner-joined to the latest orders (which also drops
+    candidates missing from the catalogue) and then left-joined to the promotions.
+    """
+    catalogue = products.select("product_id", "initial_price",
+                                F.col("cost_price").alias("product_cost"))
+    orders = latest.select("product_id", "order_id",
+                           nan_to_null("inventory_rate").alias("inventory_rate"),
+                           scale_rating("product_score").alias("product_score"),
+                           scale_rating(plain_decimal("vendor_score")).alias("shop_score"),
+                           F.col("effect_time_left").alias("active_time_left"))
+    bands = promotions.select("promotion_id", "product_id", "highest_price", "lowest_price")
+    return (catalogue.join(orders, "product_id", "inner")
+            .join(bands, "product_id", "left")
+            .withColumn("target_price", F.lit(0.0))
+            .select(*FEATURE_ROW_COLUMNS))
+
+
 def features_latest_active_bands(products: DataFrame, latest: DataFrame, promotions: DataFrame,
                                  ids: DataFrame, as_of: dt.datetime) -> DataFrame:
     """As :func:`features_latest`, with bands only from promotions running at ``as_of``."""

@@ -121,8 +121,7 @@ def all_candidate_price_rows(inputs: Inputs, model: mdl.PriceModel, min_price: f
                              max_price: float = MAX_PRICE) -> DataFrame:
     """Price rows for every product with a usable latest order (no candidate limit)."""
     latest = ords.latest_order_snapshot(inputs.orders)
-    ids = feat.candidate_ids(latest)
-    features = feat.features_latest(inputs.products, latest, inputs.promotions, ids)
+    features = feat.features_for_latest(inputs.products, latest, inputs.promotions)
     return price_rows(features, model, min_price, max_price)
 
 
