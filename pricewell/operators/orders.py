@@ -66,8 +66,17 @@ def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
             .agg(F.max("order_time").alias("order_time"), F.count(F.lit(1)).alias("slots")))
 
 
+PRUNE_ABOVE_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (from file sizes; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
-                         broadcast_max: int = 2_000_000) -> DataFrame:
+                         broadcast_max: int = 2_000_000,
+                         prune_above_bytes: int = PRUNE_ABOVE_BYTES) -> DataFrame:
     """The latest-order rows of just the products that can hold the ``n`` newest slots.
 
     Exact, without shuffling the whole order table: products are ranked by their last
@@ -76,8 +85,12 @@ def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
     broadcast semi-join on the order scan. Every other product's orders are strictly
     older than that threshold, so when the n-th newest of those rows is not older than
     it, the top ``n`` rows are the same as over all products. Otherwise ``k`` grows and
-    the check repeats; once ``k`` covers every product the plain plan is used.
+    the check repeats; once ``k`` covers every product the plain plan is used. Order
+    tables estimated below ``prune_above_bytes`` take the plain plan directly, since
+    their full shuffle costs less than the extra small jobs.
     """
+    if estimated_bytes(orders) < prune_above_bytes:
+        return latest_order_snapshot(orders)
     work = f"{shared_dir(orders.sparkSession)}/pricewell/work/recent-orders"
     latest_times = materialize(last_order_time(orders), f"{work}/last-order-times")
     k = max(n * widen, 1)

@@ -89,7 +89,7 @@ def test_pruned_latest_orders_give_the_same_top_rows(spark):
         o = tables.order_snapshots(spark, tables_dir(folder))
         plain = ords.latest_order_snapshot(o)
         for n, widen in [(1, 1), (7, 1), (100, 2), (500, 1)]:
-            pruned = ords.recent_latest_orders(o, n, widen=widen)
+            pruned = ords.recent_latest_orders(o, n, widen=widen, prune_above_bytes=0)
             want = sorted(ords.top_recent_products(plain, n).collect())
             got = sorted(ords.top_recent_products(pruned, n).collect())
             assert got == want, (folder, n)
@@ -101,6 +101,6 @@ def test_pruned_latest_orders_widen_past_dropped_products(spark):
     rows = [(i, 100 + i, T(2025, 3, 10, i), -0.5) for i in range(3)]
     rows += [(10 + i, 200 + i, T(2025, 3, 1, i), 0.5) for i in range(5)]
     o = orders(spark, rows)
-    pruned = ords.recent_latest_orders(o, 2, widen=1)
+    pruned = ords.recent_latest_orders(o, 2, widen=1, prune_above_bytes=0)
     got = sorted(r["product_id"] for r in ords.top_recent_products(pruned, 2).collect())
     assert got == [203, 204]
