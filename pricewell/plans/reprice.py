@@ -209,7 +209,11 @@ def reprice_keyed_models(spark: SparkSession, tables_dir: str, n: int = CANDIDAT
     inputs = read_inputs(spark, tables_dir)
     version = f"keyed-n{n}-{default_key.strip() or 'blank'}"
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
-    rows = keyed_price_rows(inputs, n, default_key, min_price, max_price)
+    # Written once: both the prices and the report of the model used read these rows.
+    rows = snapshots.materialize(
+        keyed_price_rows(inputs, n, default_key, min_price, max_price)
+        .select("product_id", "model_key", "version", "price"),
+        f"{out_root}/priced-rows/{snapshots.VERSION_PREFIX}{version}")
     used = rows.select("product_id", "model_key", "version").distinct()
     prices = pricing.one_price_per_product(rows)
     report = commit_prices(spark, inputs.products, prices, out_root, version)
