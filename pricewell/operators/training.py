@@ -222,8 +222,9 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
                            cfg.shard_rows, cfg.seed).repartition("model_key", "shard")
     sharded_path = write_table(shards, f"{work_dir}/shards")
     sharded = spark.read.parquet(sharded_path)
-    layout = spark.read.parquet(write_table(sharded.select("model_key", "shard").distinct(),
-                                            f"{work_dir}/layout"))
+    # A second read of the written shards is an independent relation, so joining the
+    # layout back to state derived from it is not a self-join.
+    layout = spark.read.parquet(sharded_path).select("model_key", "shard").distinct()
     init = (layout.select("model_key").distinct().groupBy("model_key")
             .applyInPandas(_init_fn(cfg), STATE_SCHEMA))
     state = spark.read.schema(STATE_SCHEMA).parquet(write_table(init, f"{work_dir}/state/init"))
