@@ -144,7 +144,8 @@ def remove_repeated_lines(docs: DataFrame, into: str = "repeats", id_col: str =
               .groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias(spans)))
     ranges = ranges.withColumnsRenamed({"id": (other := free_name(docs, "range_id")), "text_hash": key})
     joined = docs.join(ranges, docs[id_col].eqNullSafe(ranges[other]) & (F.xxhash64(docs[text]) == ranges[key]), "left")
-    cleaned = joined.select(*(docs[c] for c in docs.columns), _without(docs[text], F.col(spans)).alias(result))
+    once = _without.asNondeterministic()  # else a filter on the result would run it a second time
+    cleaned = joined.select(*(docs[c] for c in docs.columns), once(docs[text], F.col(spans)).alias(result))
     return cleaned.select(*(F.col(result)["text"].alias(c) if c == text else F.col(c) for c in docs.columns if c != into),
                           F.struct(F.col(result)["removed_lines"].alias("lines"),
                                    F.col(result)["removed_words"].alias("words")).alias(into))
