@@ -107,9 +107,8 @@ def legacy_candidates(orders: DataFrame, products: DataFrame, promotions: DataFr
     """Most-ordered products present in the catalogue with an unexpired promotion."""
     top = top_ordered_products(order_counts(orders), n).select("product_id")
     unexpired = unexpired_promotions(promotions, as_of).select("product_id")
-    return (F.broadcast(top)
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .join(unexpired, "product_id", "left_semi"))
+    present = products.select("product_id").join(candidate_ids(top, n), "product_id", "left_semi")
+    return unexpired.join(candidate_ids(present, n), "product_id", "left_semi").distinct()
 
 
 def avg_product_features(orders: DataFrame, products: DataFrame, promotions: DataFrame,

@@ -1,19 +1,15 @@
 """Order-side operators: latest orders per product and the candidate selectors.
 
 Order snapshots are the largest table and one product can hold a large share of its
-rows, so nothing here groups whole products into one task: aggregates combine
-map-side first, and the latest-order step joins on (product_id, order_time), which
-spreads a hot product's rows by time.
+rows, so nothing here moves whole products into one task: aggregates and the ranking
+of latest orders reduce rows in every task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewell.session import shared_dir
-from pricewell.sources.snapshots import materialize
-
 ORDER_COLUMNS = ["order_id", "product_id", "order_time", "inventory_rate", "product_score",
                  "vendor_score", "effect_time_left"]
 
@@ -35,8 +31,14 @@ def last_order_time(orders: DataFrame) -> DataFrame:
 
 
 def _at_latest_time(orders: DataFrame) -> DataFrame:
-    latest = last_order_time(orders).withColumnRenamed("last_order_time", "order_time")
-    return orders.join(latest, ["product_id", "order_time"], "inner")
+    """Rows at their product's latest time.
+
+    Spark drops rows that cannot rank first in every task before the shuffle, so each
+    task sends little more than one order per product, however hot the product is.
+    """
+    newest = Window.partitionBy("product_id").orderBy(F.col("order_time").desc())
+    return (orders.where(F.col("order_time").isNotNull())
+            .withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank"))
 
 
 def latest_orders_all(orders: DataFrame) -> DataFrame:
@@ -66,54 +68,6 @@ def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
             .agg(F.max("order_time").alias("order_time"), F.count(F.lit(1)).alias("slots")))
 
 
-PRUNE_ABOVE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan (from file sizes; runs no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def recent_latest_orders(orders: DataFrame, n: int = 1000, widen: int = 2,
-                         broadcast_max: int = 2_000_000,
-                         prune_above_bytes: int = PRUNE_ABOVE_BYTES) -> DataFrame:
-    """The latest-order rows of just the products that can hold the ``n`` newest slots.
-
-    Exact, without shuffling the whole order table: products are ranked by their last
-    order time (a map-side-combined aggregate), and only the top ``k`` products, plus
-    every product tied with the k-th time, have their latest orders computed, through a
-    broadcast semi-join on the order scan. Every other product's orders are strictly
-    older than that threshold, so when the n-th newest of those rows is not older than
-    it, the top ``n`` rows are the same as over all products. Otherwise ``k`` grows and
-    the check repeats; once ``k`` covers every product the plain plan is used. Order
-    tables estimated below ``prune_above_bytes`` take the plain plan directly, since
-    their full shuffle costs less than the extra small jobs.
-    """
-    if estimated_bytes(orders) < prune_above_bytes:
-        return latest_order_snapshot(orders)
-    work = f"{shared_dir(orders.sparkSession)}/pricewell/work/recent-orders"
-    latest_times = materialize(last_order_time(orders), f"{work}/last-order-times")
-    k = max(n * widen, 1)
-    while k <= broadcast_max:
-        kth = latest_times.orderBy(F.col("last_order_time").desc()).limit(k) \
-            .agg(F.min("last_order_time")).scalar()
-        edge = (latest_times.where(F.col("last_order_time") >= kth)
-                .agg(F.min("last_order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
-        if edge["c"] < k:  # fewer products than k: the plain plan is already small
-            break
-        if edge["c"] > broadcast_max:
-            break
-        chosen = latest_times.where(F.col("last_order_time") >= F.lit(edge["t"])).select("product_id")
-        rows = materialize(latest_order_snapshot(
-            orders.join(F.broadcast(chosen), "product_id", "left_semi")), f"{work}/k={k}")
-        nth = (rows.orderBy(F.col("order_time").desc(), F.col("product_id")).limit(n)
-               .agg(F.min("order_time").alias("t"), F.count(F.lit(1)).alias("c")).first())
-        if nth["c"] == n and nth["t"] >= edge["t"]:
-            return rows
-        k *= 4
-    return latest_order_snapshot(orders)
-
-
 def order_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders with a known time per product; 0 when every time is NULL.
 

@@ -10,7 +10,9 @@ from pricewell.operators import features as feat
 from pricewell.operators import orders as ords
 from pricewell.operators import promotions as promos
 from pricewell.plans.inputs import AS_OF, CANDIDATES, VENDOR, Inputs, read_inputs
+from pricewell.session import shared_dir
 from pricewell.sources import tables
+from pricewell.sources.snapshots import materialize
 
 
 def last_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def latest_order_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_candidates(inputs: Inputs, n: int = CANDIDATES) -> DataFrame:
     """The repricing candidates: products of the ``n`` newest latest-order rows."""
-    return ords.top_recent_products(ords.recent_latest_orders(inputs.orders, n), n)
+    return ords.top_recent_products(ords.latest_order_snapshot(inputs.orders), n)
 
 
 def top_recent_products(spark: SparkSession, tables_dir: str, n: int = CANDIDATES) -> DataFrame:
@@ -89,7 +91,9 @@ def candidate_product_prices(spark: SparkSession, tables_dir: str,
 def recent_features(inputs: Inputs, n: int = CANDIDATES,
                     bands_as_of: dt.datetime | None = None) -> DataFrame:
     """Feature rows of the recent candidates; optionally only running promotions give bands."""
-    latest = ords.recent_latest_orders(inputs.orders, n)
+    # written once: both the candidates and their features come from these rows
+    latest = materialize(ords.latest_order_snapshot(inputs.orders),
+                         f"{shared_dir(inputs.orders.sparkSession)}/pricewell/work/latest-orders")
     ids = feat.candidate_ids(ords.top_recent_products(latest, n), n)
     promotions = inputs.promotions
     if bands_as_of is not None:
@@ -134,3 +138,8 @@ def features_averaged(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
     """Legacy model inputs joined by product to the running promotion's band and progress."""
     inputs = read_inputs(spark, tables_dir)
     return feat.features_averaged(averaged_features(inputs, n, as_of), inputs.promotions, as_of)
+
+
+def promotion_order_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders during each promotion against the period before, to see which promotions sell."""
+    return promos.promotion_order_uplift(tables.promotions(spark, tables_dir), tables.order_snapshots(spark, tables_dir))

@@ -79,28 +79,3 @@ def test_promotion_filters_and_overlaps(spark):
     pairs = sorted((r["promotion_id_a"], r["promotion_id_b"])
                    for r in promos.overlapping_promotions(p, bucket_days=3).collect())
     assert pairs == [(1, 2), (1, 6), (2, 3), (2, 6), (3, 6)]
-
-
-def test_pruned_latest_orders_give_the_same_top_rows(spark):
-    from tests.helpers import tables_dir
-    from pricewell.sources import tables
-
-    for folder in ["sf0.01", "odd"]:
-        o = tables.order_snapshots(spark, tables_dir(folder))
-        plain = ords.latest_order_snapshot(o)
-        for n, widen in [(1, 1), (7, 1), (100, 2), (500, 1)]:
-            pruned = ords.recent_latest_orders(o, n, widen=widen, prune_above_bytes=0)
-            want = sorted(ords.top_recent_products(plain, n).collect())
-            got = sorted(ords.top_recent_products(pruned, n).collect())
-            assert got == want, (folder, n)
-
-
-def test_pruned_latest_orders_widen_past_dropped_products(spark):
-    # The three products with the newest orders are all past their sale period, so the
-    # first pick of products holds no usable row and the pick must widen.
-    rows = [(i, 100 + i, T(2025, 3, 10, i), -0.5) for i in range(3)]
-    rows += [(10 + i, 200 + i, T(2025, 3, 1, i), 0.5) for i in range(5)]
-    o = orders(spark, rows)
-    pruned = ords.recent_latest_orders(o, 2, widen=1, prune_above_bytes=0)
-    got = sorted(r["product_id"] for r in ords.top_recent_products(pruned, 2).collect())
-    assert got == [203, 204]

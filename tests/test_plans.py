@@ -31,13 +31,7 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     assert "IsNotNull(order_time)" in plan
 
 
-def test_latest_orders_join_on_product_and_time(spark):
-    orders = tables.order_snapshots(spark, tables_dir("sf0.01"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(ords.latest_order_snapshot(orders))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # the hot product is spread by time: both join keys are in the shuffle's partitioning
-    assert "hashpartitioning(product_id" in plan and "order_time" in plan
-    assert "SortAggregate" not in plan
+def test_latest_orders_are_reduced_before_the_shuffle_and_read_once(spark):
+    plan = _plan(ords.latest_order_snapshot(tables.order_snapshots(spark, tables_dir("sf0.01"))))
+    first_exchange = plan.index("Exchange hashpartitioning(product_id")
+    assert "WindowGroupLimit" in plan[first_exchange:] and plan.count("FileScan") == 1
