@@ -44,6 +44,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of a table's files, by name."""
+    fs, p = _fs(spark, path)
+    files = [s for s in (fs.listStatus(p) if fs.exists(p) else []) if s.isFile()]
+    return sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime())) for s in files)
+
+
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -114,11 +126,11 @@ def version_folder(spark: SparkSession, table_root: str, version: str) -> str:
 
 def read_snapshot(spark: SparkSession, table_root: str, version: str | None = None,
                   schema=None) -> DataFrame:
-    """Read one committed version, the latest by default."""
+    """Read one committed version, by default the one written last, whatever its name."""
     if version is None:
         versions = committed_versions(spark, table_root)
         if not versions:
             raise FileNotFoundError(f"no committed version under {table_root}")
-        version = versions[-1]
+        version = max(versions, key=lambda v: version_folder(spark, table_root, v).rpartition("/")[2])
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(version_folder(spark, table_root, version))

@@ -14,7 +14,7 @@ must be idempotent: merge(merge(a) + b) == merge(a + b).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +43,17 @@ class Changelog:
     def compacted_root(self) -> str:
         return f"{self.root}/compacted"
 
-    def _committed(self, root: str) -> list[int]:
-        return [int(v) for v in snapshots.committed_versions(self.spark, root)]
+    def _versions(self, root: str, after: int, upto: int | None) -> Iterator[int]:
+        """Committed versions after one, newest first; older folders are not looked into."""
+        names = snapshots.list_children(self.spark, root)
+        ids = (int(n.removeprefix(snapshots.VERSION_PREFIX)) for n in names if n.startswith(snapshots.VERSION_PREFIX))
+        for v in sorted((v for v in ids if v > after and (upto is None or v <= upto)), reverse=True):
+            if snapshots.latest_attempt(self.spark, snapshots.version_path(root, _version(v))) is not None:
+                yield v
 
     def _parts(self, upto: int | None) -> tuple[int | None, list[int]]:
-        bases = [v for v in self._committed(self.compacted_root) if upto is None or v <= upto]
-        base = bases[-1] if bases else None
-        changes = [v for v in self._committed(self.changes_root)
-                   if (base is None or v > base) and (upto is None or v <= upto)]
-        return base, changes
+        base = next(self._versions(self.compacted_root, -1, upto), None)
+        return base, sorted(self._versions(self.changes_root, -1 if base is None else base, upto))
 
     def read(self, upto: int | None = None, keys: DataFrame | None = None,
              key_cols: list[str] | None = None) -> DataFrame:

@@ -39,9 +39,14 @@ ORDER_FILES = "order_snapshots.parquet"
 
 def order_stream(spark: SparkSession, source_dir: str, file_glob: str | None = ORDER_FILES,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order snapshot files landing in ``source_dir`` as a stream with the declared schema."""
+    """Order snapshot files landing in ``source_dir`` as a stream with the declared schema.
+
+    If the table is a folder of part files there, the stream reads that folder.
+    """
     reader = spark.readStream.schema(ORDER_SNAPSHOTS)
-    if file_glob:
+    if file_glob and snapshots.is_folder(spark, f"{source_dir.rstrip('/')}/{file_glob}"):
+        source_dir = f"{source_dir.rstrip('/')}/{file_glob}"
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

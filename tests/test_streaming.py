@@ -2,13 +2,18 @@
 
 import datetime as dt
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from pricewell import schemas
 from pricewell.operators import audits
 from pricewell.operators import orders as ords
+from pricewell.sources import snapshots
 from pricewell.streaming import jobs
+from pricewell.streaming.changelog import Changelog, last_writer_wins
 from tests.helpers import same_rows, spark_rows, tables_dir
 
 T = dt.datetime
+T_SCHEMA = StructType([StructField("k", LongType()), StructField("v", LongType())])
 
 
 def _row(o, p, t, left, vendor="4.5", ingested=None):
@@ -119,3 +124,31 @@ def test_stream_reprice_matches_batch_repricing(spark, tmp_path):
     got_map = {r["product_id"]: r["current_price"] for r in got.collect()}
     want_map = {r["product_id"]: r["new_price"] for r in want.collect()}
     assert got_map == want_map and got_map
+
+
+def test_every_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    folder = tmp_path / "tables"
+    for name in ("order_snapshots", "products", "promotions", "models"):
+        table = spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for i, job in enumerate((jobs.stream_latest_orders, jobs.stream_reprice_new_orders, jobs.stream_daily_order_counts,
+                             jobs.stream_daily_counts_watermarked, jobs.stream_validate_orders)):
+        parts = job(spark, str(folder), out_root=str(tmp_path / f"folder{i}"))
+        single = job(spark, tables_dir("sf0.001"), out_root=str(tmp_path / f"file{i}"))
+        ok, why = same_rows(spark_rows(parts, parts.columns), spark_rows(single, parts.columns))
+        assert ok and parts.count(), (job.__name__, why)
+
+
+def test_folders_looked_into_do_not_grow_with_past_batches(spark, tmp_path, monkeypatch):
+    log = Changelog(spark, str(tmp_path), T_SCHEMA, last_writer_wins(["k"]), compact_every=3)
+    looked = []
+    latest = snapshots.latest_attempt
+    monkeypatch.setattr(snapshots, "latest_attempt", lambda s, p: looked.append(p) or latest(s, p))
+    counts = []
+    for batch in range(9):
+        log.append(spark.createDataFrame([(batch % 2, batch)], T_SCHEMA), batch)
+        if batch % 3 == 2:
+            looked.clear()
+            assert dict(log.read().collect()) == {batch % 2: batch, 1 - batch % 2: batch - 1}
+            counts.append(len(looked))
+    assert counts == [counts[0]] * 3
