@@ -12,6 +12,7 @@ by ``spark.checkpoint.dir``) and prints the first rows of its result.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pricewell.plans import audit, generate, reprice, train
 from pricewell.session import build_session
@@ -21,6 +22,7 @@ JOBS = {
     "reprice_all_products": reprice.reprice_all_products,
     "reprice_vendor_products": reprice.reprice_vendor_products,
     "reprice_keyed_models": reprice.reprice_keyed_models,
+    "reprice_with_cost_floor": reprice.reprice_with_cost_floor,
     "reprice_legacy_averaged": reprice.reprice_legacy_averaged,
     "write_price_updates": reprice.write_price_updates,
     "export_price_json": reprice.export_price_json,
@@ -28,6 +30,7 @@ JOBS = {
     "ingest_training_files": train.ingest_training_files,
     "train_price_model": train.train_price_model,
     "train_keyed_price_models": train.train_keyed_price_models,
+    "retrain_and_reprice": train.retrain_and_reprice,
     "generate_transactions": generate.generate_transactions,
 }
 
@@ -37,10 +40,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out-root", help="folder for the job's written tables")
+    parser.add_argument("--model-key", help="model to train or price with, for jobs that use one")
+    parser.add_argument("--registry-root", help="shared model registry: training adds to it, repricing reads it")
+    parser.add_argument("--products-root", help="start from the product snapshot that a repricing run wrote last here")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     args = parser.parse_args(argv)
+    options = {k: getattr(args, k) for k in ("out_root", "model_key", "registry_root", "products_root")}
+    kwargs = {k: v for k, v in options.items() if v is not None}
+    unknown = kwargs.keys() - inspect.signature(JOBS[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(f"pricewell-{args.job}")
-    kwargs = {"out_root": args.out_root} if args.out_root else {}
     JOBS[args.job](spark, args.tables_dir, **kwargs).show(args.show, truncate=False)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction. No exponent, no thousands separator, no decimal comma.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Text layout of legacy promotion times, e.g. 05Jul2025:18:03:00.123456.
 LEGACY_TIME_FORMAT = "ddMMMyyyy:HH:mm:ss.SSSSSS"

@@ -140,11 +140,13 @@ def score_keyed(df: DataFrame, models: DataFrame, out_col: str = "prediction",
     """Score each row of ``df`` (with a ``features`` array and a ``model_key``) by its key's model.
 
     ``models`` holds one model row per key (see :func:`current_models`); rows whose key
-    has no model get a NULL prediction. With ``standardized`` the network's output is
-    returned before conversion to a price.
+    has no model get a NULL prediction. The model's ``version`` is added. With
+    ``standardized`` the network's output is returned before conversion to a price.
     """
     model_cols = ["feature_mean", "feature_std", "label_mean", "label_std", "layers"]
-    keep = df.columns
+    if "version" in models.columns:
+        model_cols.append("version")
+    keep = [*df.columns, *model_cols[5:]]
     joined = df.join(models.select("model_key", *model_cols), "model_key", "left")
     missing = F.exists("features", lambda x: x.isNull() | F.isnan(x))
     staged = (joined

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.scalars import elapsed_fraction, parse_legacy_time, to_micros
@@ -91,3 +91,34 @@ def parse_promotion_times(text: DataFrame) -> DataFrame:
     """
     return text.select("promotion_id", parse_legacy_time("effect_time").alias("effect_time"),
                        parse_legacy_time("expire_time").alias("expire_time"))
+
+
+def promotion_order_uplift(promotions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each promotion's orders while it ran, against the equally long period just before.
+
+    Both are differences of how many of the product's orders came before a moment. That is
+    a running total of whole days, plus the orders of the moment's own day, so a product
+    with many orders and promotions never has them all paired or in one task.
+    """
+    start, end = to_micros("effect_time"), to_micros("expire_time")
+    moments = (promotions.where(start < end)
+               .select("promotion_id", "product_id", F.explode(F.create_map(
+                   F.lit("before"), 2 * start - end, F.lit("start"), start, F.lit("end"), end + 1)).alias("edge", "moment"))
+               .withColumn("day", F.floor(F.col("moment") / DAY_MICROS)))
+    placed = (orders.where(F.col("order_time").isNotNull()).select("product_id", "order_id", "order_time").distinct()
+              .select("product_id", to_micros("order_time").alias("at"))
+              .withColumn("day", F.floor(F.col("at") / DAY_MICROS)))
+    days = (placed.groupBy("product_id", "day").agg(F.count(F.lit(1)).alias("n"))
+            .union(moments.select("product_id", "day", F.lit(0).cast("long")).distinct())
+            .groupBy("product_id", "day").agg(F.sum("n").alias("n")))
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("product_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    same_day = (moments.join(placed, ["product_id", "day"]).where("at < moment")
+                .groupBy("promotion_id", "edge").agg(F.count(F.lit(1)).alias("that_day")))
+    total = F.col("earlier") + F.coalesce("that_day", F.lit(0))
+    counts = (moments.join(days, ["product_id", "day"]).join(same_day, ["promotion_id", "edge"], "left")
+              .groupBy("promotion_id", "product_id")
+              .agg(*(F.max(F.when(F.col("edge") == e, total)).alias(e) for e in ("before", "start", "end"))))
+    during, before = F.col("end") - F.col("start"), F.col("start") - F.col("before")
+    return counts.select("promotion_id", "product_id", during.alias("orders_during"), before.alias("orders_before"),
+                         F.try_divide(during, before).alias("uplift"))

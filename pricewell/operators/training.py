@@ -39,7 +39,7 @@ class TrainConfig:
     initial_accumulator: float = 0.1
     batch_size: int = 128
     steps: int = 5000
-    rounds: int = 10
+    rounds: int = 5
     shard_rows: int = 500_000
     seed: int = 42
 
@@ -146,6 +146,9 @@ def local_steps(flat: np.ndarray, accum: np.ndarray, x: np.ndarray, y: np.ndarra
 
 # ---- distributed rounds -----------------------------------------------------------
 
+MIN_SHARDS = 4
+AVERAGED_SHARDS = 1000
+
 STATE_SCHEMA = T.StructType([
     T.StructField("model_key", T.StringType()),
     T.StructField("shard", T.IntegerType()),
@@ -156,9 +159,13 @@ STATE_SCHEMA = T.StructType([
 
 
 def assign_shards(rows: DataFrame, shard_rows: int, seed: int) -> DataFrame:
-    """Give each row a shard within its key; a key gets ceil(rows / shard_rows) shards."""
+    """Give each row a shard within its key.
+
+    A key gets ``MIN_SHARDS`` shards, or as many of ``shard_rows`` rows as it fills; other
+    keys play no part, so a key's model does not depend on what it is trained beside.
+    """
     counts = rows.groupBy("model_key").agg(F.count(F.lit(1)).alias("_n"))
-    shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(shard_rows))).cast("int")
+    shards = F.greatest(F.lit(MIN_SHARDS), F.ceil(F.col("_n") / F.lit(shard_rows))).cast("int")
     return (rows.join(counts.withColumn("_shards", shards).drop("_n"), "model_key")
             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "file_name", "line_no"),
                                         F.col("_shards")).cast("int"))
@@ -192,10 +199,11 @@ def _init_fn(cfg: TrainConfig):
 
 
 def _average(shard_state: pd.DataFrame) -> pd.DataFrame:
+    shard_state = shard_state.sort_values("shard")
     w = shard_state["n_rows"].to_numpy(dtype=float)
     p = np.stack([np.asarray(v, dtype=float) for v in shard_state["params"]])
     a = np.stack([np.asarray(v, dtype=float) for v in shard_state["accum"]])
-    return pd.DataFrame({"model_key": [shard_state["model_key"].iloc[0]], "shard": [-1],
+    return pd.DataFrame({"model_key": [shard_state["model_key"].iloc[0]], "shard": [shard_state["shard"].iloc[0]],
                          "n_rows": [int(w.sum())],
                          "params": [(w @ p / w.sum()).tolist()], "accum": [(w @ a / w.sum()).tolist()]})
 
@@ -228,16 +236,16 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     init = (layout.select("model_key").distinct().groupBy("model_key")
             .applyInPandas(_init_fn(cfg), STATE_SCHEMA))
     state = spark.read.schema(STATE_SCHEMA).parquet(write_table(init, f"{work_dir}/state/init"))
-    most_shards = layout.groupBy("model_key").count().agg(F.max("count")).first()[0] or 1
-    # With one shard per key, averaging is the identity, so one round does the same work.
-    rounds = cfg.rounds if most_shards > 1 else 1
-    per_round = [cfg.steps // rounds + (1 if r < cfg.steps % rounds else 0) for r in range(rounds)]
+    per_round = [cfg.steps // cfg.rounds + (1 if r < cfg.steps % cfg.rounds else 0) for r in range(cfg.rounds)]
     for round_no, steps in enumerate(per_round):
         spread = layout.join(state.drop("shard"), "model_key")
         shard_state = (sharded.groupBy("model_key", "shard")
                        .cogroup(spread.groupBy("model_key", "shard"))
                        .applyInPandas(_round_fn(cfg, steps, round_no), STATE_SCHEMA))
-        averaged = shard_state.groupBy("model_key").applyInPandas(_average, STATE_SCHEMA)
+        # in two steps, so that no group holds the parameters of more than about a thousand shards
+        averaged = (shard_state.groupBy("model_key", F.floor(F.col("shard") / AVERAGED_SHARDS))
+                    .applyInPandas(_average, STATE_SCHEMA)
+                    .groupBy("model_key").applyInPandas(_average, STATE_SCHEMA))
         path = write_table(averaged, f"{work_dir}/state/round={round_no}")
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
     return state.select("model_key", "n_rows", "params")

@@ -8,12 +8,15 @@ line is accounted for: skipped (header or empty), loaded, or rejected with a rea
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.scalars import PLAIN_DECIMAL
 from pricewell.schemas import LABEL, TRAINING_COLUMNS
+from pricewell.session import shared_dir
+from pricewell.sources.snapshots import materialize
 
 # Path layout of training files: train_data/{model_key}/gen_{NNN}_target_price_{kind}.csv
 PATH_KEY = r"^train_data/([^/]+)/"
@@ -126,17 +129,24 @@ def _positions(df: DataFrame, part_keys: list[str], order_cols: list, bucket: Co
     """1-based position of each row in the total order (part_keys, bucket, order_cols).
 
     ``bucket`` must be monotone in the order within each part. Rows are counted per
-    (part, bucket); a running sum over that small table (parts x buckets rows) gives
-    each bucket's offset, and a row_number within the bucket completes the position.
+    (part, bucket). That table is dealt out in order, so that running sums within its
+    partitions, plus one total for each partition before, give every bucket's offset; a
+    row_number within the bucket completes the position.
     Buckets are sized so that no window partition holds more than one bucket's rows.
     """
     keyed = df.withColumn("_bucket", bucket)
     keys = [*part_keys, "_bucket"]
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
+    spark = df.sparkSession
+    counts = materialize(counts.repartitionByRange(*keys).withColumn("_task", F.spark_partition_id()),
+                         f"{shared_dir(spark)}/pricewell/work/bucket-counts")
+    totals = sorted(tuple(r) for r in counts.groupBy("_task").agg(F.sum("_cnt")).collect())
+    before = dict(zip((t for t, _ in totals), accumulate((n for _, n in totals), initial=0)))
+    base = F.create_map(*(F.lit(x).cast("long") for pair in before.items() for x in pair))[F.col("_task").cast("long")] if before else F.lit(0)
+    running = Window.partitionBy("_task").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", base + F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
     within = Window.partitionBy(*keys).orderBy(*order_cols)
-    return (keyed.join(F.broadcast(offsets.drop("_cnt")), keys, "inner")
+    return (keyed.join(offsets.drop("_cnt", "_task"), keys, "inner")
             .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
             .drop("_offset", "_bucket"))
 
@@ -165,7 +175,7 @@ def shuffle_batches(rows: DataFrame, seed: int = 42, epochs: int = 3, batch_size
     expanded = rows.select("file_name", "line_no",
                            F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     keyed = expanded.withColumn("_h", row_hash(seed, "epoch", "file_name", "line_no"))
-    bucket = F.shiftright(F.col("_h"), 64 - bucket_bits)
+    bucket = F.shiftright(F.col("_h"), 64 - bucket_bits) if bucket_bits else F.lit(0)
     pos = _positions(keyed, ["epoch"], ["_h", "file_name", "line_no"], bucket)
     return pos.select("file_name", "line_no", F.col("epoch").cast("int").alias("epoch"),
                       F.floor((F.col("_pos") - 1) / batch_size).cast("bigint").alias("batch_id"))

@@ -425,3 +425,18 @@ STREAM_LATEST_ORDERS = LATEST_ORDER_SNAPSHOT
 STREAM_DAILY_ORDER_COUNTS = DAILY_PAY_COUNTS_FROM_ORDERS
 STREAM_VALIDATE_ORDERS = VALIDATE_ORDER_SNAPSHOTS
 STREAM_REPRICE_NEW_ORDERS = f"{_priced('cand AS (SELECT DISTINCT product_id FROM latest)')} SELECT product_id, new_price AS current_price FROM prices"
+
+PROMOTION_ORDER_UPLIFT = """
+WITH placed AS (
+    SELECT DISTINCT order_id, product_id, order_time FROM order_snapshots WHERE order_time IS NOT NULL
+), counted AS (
+    SELECT p.promotion_id, p.product_id,
+        count(DISTINCT o.order_id) FILTER (o.order_time >= p.effect_time) AS orders_during,
+        count(DISTINCT o.order_id) FILTER (o.order_time < p.effect_time) AS orders_before
+    FROM promotions p LEFT JOIN placed o ON o.product_id = p.product_id
+        AND o.order_time BETWEEN p.effect_time - (p.expire_time - p.effect_time) AND p.expire_time
+    WHERE p.effect_time < p.expire_time
+    GROUP BY ALL
+)
+SELECT *, orders_during / nullif(orders_before, 0) AS uplift FROM counted
+"""

@@ -29,6 +29,9 @@ from pricewell.sources import snapshots
 
 POINT_IN_TIME = dt.datetime(2025, 6, 1)
 
+# Most candidates whose models, of about 2 KB each, are broadcast.
+BROADCAST_MODELS_MAX = 20_000
+
 
 def price_rows(features: DataFrame, model: mdl.PriceModel, min_price: float = MIN_PRICE,
                max_price: float = MAX_PRICE) -> DataFrame:
@@ -107,9 +110,10 @@ def report_unparsed_vendor_scores(orders: DataFrame, out_root: str, version: str
 
 def reprice_recent_products(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
                             model_key: str = mdl.DEFAULT_KEY, min_price: float = MIN_PRICE,
-                            max_price: float = MAX_PRICE, out_root: str | None = None) -> DataFrame:
+                            max_price: float = MAX_PRICE, out_root: str | None = None,
+                            registry_root: str | None = None, products_root: str | None = None) -> DataFrame:
     """The repricing job: new prices for the most recently traded products, written back."""
-    inputs = read_inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir, registry_root=registry_root, products_root=products_root)
     version = f"recent-n{n}-{model_key.strip() or 'blank'}"
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
     report_unparsed_vendor_scores(inputs.orders, out_root, version)
@@ -117,6 +121,24 @@ def reprice_recent_products(spark: SparkSession, tables_dir: str, n: int = CANDI
     return commit_prices(spark, inputs.products, prices, out_root, version)
 
 
+def reprice_with_cost_floor(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
+                            model_key: str = mdl.DEFAULT_KEY, min_price: float = MIN_PRICE,
+                            max_price: float = MAX_PRICE, out_root: str | None = None) -> DataFrame:
+    """The repricing job with a floor: no product is priced below its unit cost.
+
+    The floor comes after rounding and the promotion band, so a floored price may exceed
+    both. Products without a cost get no price, because cost is a model input too.
+    """
+    inputs = read_inputs(spark, tables_dir)
+    version = f"floor-n{n}-{model_key.strip() or 'blank'}"
+    out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
+    report_unparsed_vendor_scores(inputs.orders, out_root, version)
+    costs = inputs.products.select("product_id", "cost_price")
+    prices = (recent_prices(inputs, n, model_key, min_price, max_price).join(costs, "product_id")
+              .select("product_id", F.greatest("new_price", "cost_price").alias("new_price")))
+    return commit_prices(spark, inputs.products, prices, out_root, version)
+
+
 def all_candidate_price_rows(inputs: Inputs, model: mdl.PriceModel, min_price: float = MIN_PRICE,
                              max_price: float = MAX_PRICE) -> DataFrame:
     """Price rows for every product with a usable latest order (no candidate limit)."""
@@ -127,9 +149,10 @@ def all_candidate_price_rows(inputs: Inputs, model: mdl.PriceModel, min_price: f
 
 def reprice_all_products(spark: SparkSession, tables_dir: str, model_key: str = mdl.DEFAULT_KEY,
                          min_price: float = MIN_PRICE, max_price: float = MAX_PRICE,
-                         out_root: str | None = None) -> DataFrame:
+                         out_root: str | None = None,
+                         registry_root: str | None = None, products_root: str | None = None) -> DataFrame:
     """Reprice every product whose latest order still has sale time left."""
-    inputs = read_inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir, registry_root=registry_root, products_root=products_root)
     version = f"all-{model_key.strip() or 'blank'}"
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
     model = mdl.load_model(inputs.models, model_key)
@@ -140,9 +163,10 @@ def reprice_all_products(spark: SparkSession, tables_dir: str, model_key: str =
 def reprice_vendor_products(spark: SparkSession, tables_dir: str, user_id: int = VENDOR,
                             as_of: dt.datetime = AS_OF, model_key: str = mdl.DEFAULT_KEY,
                             min_price: float = MIN_PRICE, max_price: float = MAX_PRICE,
-                            out_root: str | None = None) -> DataFrame:
+                            out_root: str | None = None,
+                            registry_root: str | None = None, products_root: str | None = None) -> DataFrame:
     """Reprice one vendor's products that have a running promotion."""
-    inputs = read_inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir, registry_root=registry_root, products_root=products_root)
     version = f"vendor{user_id}-{as_of:%Y%m%d%H%M%S}-{model_key.strip() or 'blank'}"
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
     chosen = promos.vendor_promoted_products(inputs.products, inputs.promotions, user_id, as_of)
@@ -175,19 +199,17 @@ def keyed_price_rows(inputs: Inputs, n: int = CANDIDATES, default_key: str = mdl
     features = feat.model_feature_vectors(recent_features(inputs, n))
     spark = features.sparkSession
     own_keys = features.select(F.col("product_id").cast("string").alias("model_key"))
-    wanted = F.broadcast(own_keys.union(spark.createDataFrame([(default_key,)], "model_key string"))
-                         .distinct())
-    current = mdl.current_models(inputs.models.join(wanted, "model_key", "left_semi"))
+    few = F.broadcast if n <= BROADCAST_MODELS_MAX else (lambda df: df)
+    wanted = few(own_keys.union(spark.createDataFrame([(default_key,)], "model_key string")).distinct())
+    current = few(mdl.current_models(inputs.models.join(wanted, "model_key", "left_semi")))
     registered = current.select(F.col("model_key").alias("_key"), F.lit(True).alias("_has"))
     with_key = (features.withColumn("_key", F.col("product_id").cast("string"))
-                .join(F.broadcast(registered), "_key", "left")
+                .join(few(registered), "_key", "left")
                 .withColumn("model_key", F.when(F.col("_has"), F.col("_key"))
                             .otherwise(F.lit(default_key)))
                 .drop("_key", "_has"))
-    scored = mdl.score_keyed(with_key, F.broadcast(current))
-    versions = current.select("model_key", "version")
-    rows = pricing.bound_prices(pricing.clamp_predictions(scored, min_price, max_price))
-    return rows.join(F.broadcast(versions), "model_key", "left")
+    scored = mdl.score_keyed(with_key, current)
+    return pricing.bound_prices(pricing.clamp_predictions(scored, min_price, max_price))
 
 
 def keyed_model_coverage(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
@@ -204,9 +226,10 @@ def keyed_model_coverage(spark: SparkSession, tables_dir: str, n: int = CANDIDAT
 
 def reprice_keyed_models(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
                          default_key: str = mdl.DEFAULT_KEY, min_price: float = MIN_PRICE,
-                         max_price: float = MAX_PRICE, out_root: str | None = None) -> DataFrame:
+                         max_price: float = MAX_PRICE, out_root: str | None = None,
+                         registry_root: str | None = None, products_root: str | None = None) -> DataFrame:
     """Reprice the recent candidates, each with its own model where one is registered."""
-    inputs = read_inputs(spark, tables_dir)
+    inputs = read_inputs(spark, tables_dir, registry_root=registry_root, products_root=products_root)
     version = f"keyed-n{n}-{default_key.strip() or 'blank'}"
     out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
     # Written once: both the prices and the report of the model used read these rows.

@@ -10,13 +10,16 @@ outputs back into prices.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewell.operators import model as mdl
 from pricewell.operators import training as trn
 from pricewell.operators import training_data as td
+from pricewell.plans import reprice
 from pricewell.schemas import FEATURES, LABEL, TRAINING_COLUMNS
 from pricewell.session import job_dir
 from pricewell.sources import registry, snapshots, tables
@@ -53,7 +56,7 @@ def parse_csv_with_defaults(spark: SparkSession, tables_dir: str,
 
 
 def ingest_training_files(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load every training file into a typed table partitioned by key, kind and batch.
+    """Load every training file into a typed table partitioned by key and kind.
 
     Rejected lines go to a quarantine table with their reason. Each run writes a new
     attempt of both tables, which readers take in place of the older one, so a rerun
@@ -64,13 +67,24 @@ def ingest_training_files(spark: SparkSession, tables_dir: str, out_root: str |
     classified = classified_lines(spark, tables_dir)
     work = f"{out_root}/classified"
     classified = spark.read.parquet(snapshots.write_table(classified, work))
-    parts = ["model_key", "kind", "export_batch"]
+    parts = ["model_key", "kind"]
     snapshots.write_table(td.with_file_parts(td.loaded_rows(classified)), f"{out_root}/rows", parts)
     snapshots.write_table(td.with_file_parts(td.rejected_lines(classified)), f"{out_root}/quarantine",
                           parts)
     return td.file_accounting(classified)
 
 
+def ingested_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """The typed rows that the load job wrote last; keys such as 0000 stay text."""
+    folder = snapshots.latest_attempt(spark, f"{out_root}/rows")
+    if folder is None:
+        raise FileNotFoundError(f"no training rows were loaded under {out_root}")
+    stored = spark.read.parquet(folder)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in ("model_key", "kind") else f.dataType)
+                           for f in stored.schema])
+    return spark.read.schema(schema).parquet(folder)
+
+
 def split_features_label(spark: SparkSession, tables_dir: str, label: str = LABEL) -> DataFrame:
     """Parsed training rows as an ordered input vector and a label."""
     return td.split_features_label(td.loaded_rows(classified_lines(spark, tables_dir)), label)
@@ -219,7 +233,7 @@ def evaluate_keyed_models(spark: SparkSession, tables_dir: str,
                           F.col(LABEL).alias("_label"))
     scored = mdl.score_keyed(feats, current, "out", standardized=True)
     z = (F.col("_label") - F.col("label_mean")) / F.col("label_std")
-    stats = current.select("model_key", "version", "label_mean", "label_std")
+    stats = current.select("model_key", "label_mean", "label_std")
     return (scored.join(stats, "model_key")
             .groupBy(F.col("_test_key").alias("model_key"), F.col("model_key").alias("model_used"),
                      "version")
@@ -230,25 +244,27 @@ def evaluate_keyed_models(spark: SparkSession, tables_dir: str,
 
 def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
                  cfg: trn.TrainConfig, run_id: str, out_root: str,
-                 saved_at: dt.datetime | None = None) -> DataFrame:
+                 saved_at: dt.datetime | None = None, registry_root: str | None = None) -> DataFrame:
     """Train, evaluate and register one network per key; return the run summary.
 
-    The summary is written before the registry batch, and a run whose batch is already
-    committed is not trained again, so a restart never registers twice.
+    Rejected lines go to a quarantine table. The summary is written before the registry
+    batch, and a run whose batch is already committed is not trained again, so a restart
+    never registers twice. A model with a weight or error that is not finite (a label that
+    never varies, say) is not registered; its ``version`` is NULL.
     """
-    registry_root = f"{out_root}/registry"
-    registry.seed(spark, registry_root, tables.models(spark, tables_dir))
+    registry_root = registry_root or f"{out_root}/registry"
     summary_path = f"{out_root}/summary/run={run_id}"
     batch = registry.batch_path(registry_root, run_id)
     if (snapshots.latest_attempt(spark, batch) is not None
             and snapshots.latest_attempt(spark, summary_path) is not None):
         return snapshots.read_table(spark, summary_path)
 
-    parsed = parsed_rows(spark, tables_dir)
+    lines = classified_lines(spark, tables_dir)
     if keys is not None:
-        parsed = parsed.where(F.col("model_key").isin(*keys))
-    parsed_path = f"{out_root}/work/{run_id}/parsed"
-    parsed = spark.read.parquet(snapshots.write_table(parsed, parsed_path))
+        lines = lines.where(F.regexp_extract("file_name", td.PATH_KEY, 1).isin(*keys))
+    lines = snapshots.materialize(lines, f"{out_root}/work/{run_id}/lines")
+    snapshots.write_table(td.rejected_lines(lines), f"{out_root}/quarantine")
+    parsed = td.with_file_parts(td.loaded_rows(lines))
 
     stats = clean_stats(parsed)
     z = standardize_by_key(parsed.where(F.col("kind").isin("train", "test")), stats)
@@ -257,37 +273,93 @@ def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
     counts = (parsed.groupBy("model_key")
               .agg(F.count(F.when(F.col("kind") == "train", 1)).alias("n_train"),
                    F.count(F.when(F.col("kind") == "test", 1)).alias("n_test")))
-    versions = registry.next_versions(registry.read_registry(spark, registry_root, exclude_run=run_id),
-                                      fitted)
+    existing = tables.models(spark, tables_dir).unionByName(
+        registry.read_registry(spark, registry_root, exclude_run=run_id))
     saved_at = saved_at or dt.datetime.now().replace(microsecond=0)
-    rows = model_rows(fitted, stats, versions, saved_at)
-    rows_path = f"{out_root}/work/{run_id}/models"
-    rows = spark.read.parquet(snapshots.write_table(rows, rows_path))
-    test = parsed.where(F.col("kind") == "test")
-    errors = keyed_test_error(test, rows)
+    rows = snapshots.materialize(model_rows(fitted, stats, registry.next_versions(existing, fitted), saved_at),
+                                 f"{out_root}/work/{run_id}/models")
+    errors = keyed_test_error(parsed.where(F.col("kind") == "test"), rows)
     final = rows.join(errors.select("model_key", F.col("mse").alias("test_mse")), "model_key", "left")
+    odd = F.exists("layers", lambda layer: F.exists(layer["bias"], _not_finite)
+                   | F.exists(layer["weights"], lambda w: F.exists(w, _not_finite)))
+    usable = ~odd & ~F.coalesce(_not_finite(F.col("test_mse")), F.lit(False))
+    final = snapshots.materialize(final.withColumn("usable", usable), f"{out_root}/work/{run_id}/evaluated")
     summary = (final.join(counts, "model_key")
-               .select("model_key", "version", "n_train", "n_test", "test_mse"))
+               .select("model_key", F.when(F.col("usable"), F.col("version")).alias("version"),
+                       "n_train", "n_test", "test_mse"))
     written = snapshots.write_table(summary, summary_path)
-    registry.append(spark, registry_root, final, run_id)
+    registry.append(spark, registry_root, final.where("usable").drop("usable"), run_id)
     return spark.read.parquet(written)
 
 
+def _not_finite(x: Column) -> Column:
+    return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+
+
+def training_run_id(spark: SparkSession, tables_dir: str, what: str, cfg: trn.TrainConfig) -> str:
+    """Names a run by its settings and the training files' names, sizes and times.
+
+    A restarted run thus finds its own work, and changed files make a new run.
+    """
+    files = snapshots.files_below(spark, tables.table_path(tables_dir, "training_csv_lines"))
+    token = hashlib.sha1(repr((files, cfg)).encode()).hexdigest()[:12]
+    return f"train-{what}-{token}"
+
+
 def train_price_model(spark: SparkSession, tables_dir: str, model_key: str = DEFAULT_KEY,
-                      cfg: trn.TrainConfig = trn.TrainConfig(), out_root: str | None = None) -> DataFrame:
-    """The training job: fit a key's network, evaluate it and register a new version."""
-    run_id = f"train-{model_key}-s{cfg.seed}-n{cfg.steps}"
+                      cfg: trn.TrainConfig = trn.TrainConfig(), out_root: str | None = None,
+                      registry_root: str | None = None) -> DataFrame:
+    """The training job: fit a key's network, evaluate it and register a new version.
+
+    With ``registry_root`` the model goes to that shared registry, from which repricing
+    jobs given the same folder take it.
+    """
+    run_id = training_run_id(spark, tables_dir, model_key, cfg)
     out_root = out_root or job_dir(spark, "training", tables_dir, run_id)
-    return train_models(spark, tables_dir, [model_key], cfg, run_id, out_root)
+    return train_models(spark, tables_dir, [model_key], cfg, run_id, out_root, registry_root=registry_root)
 
 
 def train_keyed_price_models(spark: SparkSession, tables_dir: str,
-                             cfg: trn.TrainConfig = trn.TrainConfig(),
-                             out_root: str | None = None) -> DataFrame:
+                             cfg: trn.TrainConfig = trn.TrainConfig(), out_root: str | None = None,
+                             registry_root: str | None = None) -> DataFrame:
     """Train and register one network per model key, each on its own key's files."""
-    run_id = f"train-all-s{cfg.seed}-n{cfg.steps}"
+    run_id = training_run_id(spark, tables_dir, "all", cfg)
     out_root = out_root or job_dir(spark, "training", tables_dir, run_id)
-    return train_models(spark, tables_dir, None, cfg, run_id, out_root)
+    return train_models(spark, tables_dir, None, cfg, run_id, out_root, registry_root=registry_root)
+
+
+def retrain_and_reprice(spark: SparkSession, tables_dir: str, model_key: str = DEFAULT_KEY,
+                        cfg: trn.TrainConfig = trn.TrainConfig(), out_root: str | None = None) -> DataFrame:
+    """The full cycle: train and register a new version, then price the candidates with it."""
+    run_id = training_run_id(spark, tables_dir, model_key, cfg)
+    out_root = out_root or job_dir(spark, "retrain-and-reprice", tables_dir, run_id)
+    registry_root = f"{out_root}/registry"
+    trained = train_price_model(spark, tables_dir, model_key, cfg, out_root, registry_root)
+    prices = reprice.reprice_recent_products(spark, tables_dir, model_key=model_key, out_root=out_root,
+                                             registry_root=registry_root)
+    version = F.lit(trained.first()["version"]).cast("bigint")
+    return prices.select("product_id", version.alias("version"), "old_price", "new_price")
+
+
+def model_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every key, with its price error on the key's present test rows.
+
+    Stored errors are in each version's own units. Testing all versions on the same rows
+    makes them comparable: a negative ``rmse_change`` says that retraining helped.
+    """
+    models = tables.models(spark, tables_dir).dropDuplicates(["model_key", "version"])
+    named = models.withColumn("name", F.concat_ws("/", "version", "model_key"))
+    test = parsed_rows(spark, tables_dir).where(F.col("kind") == "test")
+    rows = (test.select("model_key", F.array(*FEATURES).alias("features"), F.col(LABEL).alias("_label"))
+            .join(named.select("model_key", "name"), "model_key")
+            .select(F.col("name").alias("model_key"), "features", "_label"))
+    scored = mdl.score_keyed(rows, named.drop("model_key", "version").withColumnRenamed("name", "model_key"))
+    errors = scored.groupBy(F.col("model_key").alias("name")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("_label"), 2))).alias("price_rmse"))
+    earlier = F.lag("price_rmse").over(Window.partitionBy("model_key").orderBy("version"))
+    return (named.join(errors, "name", "left")
+            .select("model_key", "version", "saved_at", "test_mse", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                    "price_rmse", (F.col("price_rmse") - earlier).alias("rmse_change")))
 
 
 def register_models(spark: SparkSession, registry_root: str, new_rows: DataFrame,

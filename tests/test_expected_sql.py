@@ -19,6 +19,7 @@ CASES = {
     "vendor_promoted_products": (selection.vendor_promoted_products, R.VENDOR_PROMOTED_PRODUCTS),
     "promotion_progress": (selection.promotion_progress, R.PROMOTION_PROGRESS),
     "overlapping_promotions": (selection.overlapping_promotions, R.OVERLAPPING_PROMOTIONS),
+    "promotion_order_uplift": (selection.promotion_order_uplift, R.PROMOTION_ORDER_UPLIFT),
     "features_latest": (selection.features_latest, R.FEATURES_LATEST),
     "features_averaged": (selection.features_averaged, R.FEATURES_AVERAGED),
     "score_prices": (reprice.score_prices, R.SCORE_PRICES),
