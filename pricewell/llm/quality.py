@@ -234,7 +234,7 @@ def judge(docs: DataFrame, into: str = "quality", text: str = "text", lang: str
     failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED_SHARE * m["n_words"])
     docs = written(docs, "measured")
     quartiles = (docs.where(~failed).groupBy(F.col(band_of).alias("l"))
-                 .agg(F.percentile_approx(m["entropy"], [0.25, 0.75], 10_000).alias("q")))
+                 .agg(F.percentile(F.round(m["entropy"], 3), [0.25, 0.75]).alias("q")))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02)) * width
     bands = quartiles.select("l", (F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high"))
     bands = bands.select("l", F.struct("low", "high").alias(band := free_name(docs, "band")))
