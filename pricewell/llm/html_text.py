@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.llm.text import written
-
 ARTICLE, PLAIN, ASIDE = 2, 1, 0
 
 #: Elements that never hold main text, and words in class, id or role that say the same.
@@ -172,19 +170,16 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     """
     schema = pages.select(page_id, url).schema
 
-    @F.pandas_udf("lines array<string>, kinds array<int>")
-    def blocks(batch: pd.Series) -> pd.DataFrame:
-        found = [Blocks(h or "") for h in batch]
-        return pd.DataFrame({"lines": [b.lines for b in found], "kinds": [b.kinds for b in found]})
-
     address = F.coalesce(F.col(url), F.lit(""))
-    parsed = written(pages.select(
+    # sorted before parsing, so that pages cross the network once and are parsed once
+    placed = pages.select(
         F.regexp_extract(address, r"^[^:/?#]+://([^/?#]*)", 1).alias("host"),
         F.regexp_extract(address, r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1).alias("path"),
-        F.col(page_id).alias("page"), F.col(url).alias("address"), blocks(html).alias("blocks")), "page-blocks")
+        F.col(page_id).alias("page"), F.col(url).alias("address"), F.col(html).alias("html"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((r.host, list(r.lines), list(r.kinds), r.page, r.address) for b in batches for r in b.itertuples())
+        rows = ((r.host, (found := Blocks(r.html or "")).lines, found.kinds, r.page, r.address)
+                for b in batches for r in b.itertuples())
         held = []
         for row in differenced(rows):
             held.append(row)
@@ -196,6 +191,6 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
     names = [page_id, url, "text", "shared_lines"]
     kinds = [schema[0].dataType.simpleString(), schema[1].dataType.simpleString(), "string", "int"]
-    return (parsed.repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page")
-            .select("host", "blocks.lines", "blocks.kinds", "page", "address")
+    return (placed.repartitionByRange("host", "path", "page").sortWithinPartitions("host", "path", "page")
+            .select("host", "page", "address", "html")
             .mapInPandas(compare, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True))))
