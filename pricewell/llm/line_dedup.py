@@ -66,7 +66,7 @@ def fingerprints(text: str | None, run_words: int, stretch_words: int) -> list[t
     out = []
     for i in sorted(chosen):
         end = int(last[i]) + 1
-        back = int(np.searchsorted(ends, ends[i] - stretch_words, "left")) if ends[i] > stretch_words else 0
+        back = int(np.searchsorted(ends, ends[i - 1] - stretch_words, "left")) if i else 0
         ahead = int(np.searchsorted(ends, ends[end - 1] + stretch_words, "left")) + 1
         out.append((np.uint64(runs[i]).view(np.int64).item(), i, end - i,
                     hashes[back:i][::-1].tolist(), hashes[end:ahead].tolist()))

@@ -152,6 +152,12 @@ def test_later_repeats_are_deleted_whole(documents):
                    5: made_up_text(0, 20), 6: "short\nshort", 7: None}
 
 
+def test_short_lines_before_a_long_one_go_with_it(documents):
+    rows = [(i + 100 * copy, f"Title {i}\n\n{made_up_text(i, 200)}\n{made_up_text(50 + i, 30)}") for i in range(12) for copy in range(2)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(rows)).collect()}
+    assert got == {i: text if i < 100 else "" for i, text in rows}
+
+
 def test_no_long_repeated_stretch_is_left(documents):
     r = random.Random(2)
     lines = [made_up_text(i, r.randrange(1, 40), 50) for i in range(40)]
