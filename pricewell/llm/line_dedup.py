@@ -2,9 +2,10 @@
 
 Each run of lines long enough to matter has a hash; of all such runs inside a longer
 stretch, the one with the smallest hash is its fingerprint. Two documents that share a
-stretch of lines therefore share a fingerprint, though few runs are fingerprints. Every
-later occurrence of a fingerprint is matched with the first, the match is extended line
-by line both ways, and the later copy is deleted.
+stretch of lines therefore share a fingerprint, though few runs are fingerprints. Around
+every later occurrence of a fingerprint, as many lines are deleted each way as any earlier
+occurrence has too. These are found without comparing pairs: whatever lines follow a
+fingerprint, the first place that has them owns them, and all other places repeat them.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from pricewell.llm.text import free_name, written
+from pricewell.llm.text import free_name, powers, written
 
 RUN_WORDS, STRETCH_WORDS = 25, 50
 _PRINTS = "hash long, line int, lines int, before array<long>, after array<long>"
@@ -33,12 +34,17 @@ def reach(ends: np.ndarray, words: int) -> np.ndarray:
     return np.searchsorted(ends, np.append(0, ends[:-1]) + words, "left")
 
 
+def running_hashes(hashes: np.ndarray) -> list[int]:
+    """For each element, a hash of all elements up to it."""
+    return np.cumsum(hashes.view(np.uint64) * powers(len(hashes)), dtype=np.uint64).view(np.int64).tolist()
+
+
 def fingerprints(text: str | None, run_words: int, stretch_words: int) -> list[tuple]:
-    """The fingerprints of a text: hash, first line, number of lines, line hashes around.
+    """The fingerprints of a text: hash, first line, number of lines, running hashes around.
 
     A stretch starts at every line and ends with the line that brings it to
-    ``stretch_words`` words. Ties keep the first run. The hashes before (nearest first)
-    and after reach as far as the next fingerprint can be.
+    ``stretch_words`` words. Ties keep the first run. The running hashes of the lines
+    before (nearest first) and after reach as far as the next fingerprint can be.
     """
     lines = [x.strip() for x in (text or "").encode().split(b"\n")]
     ends = np.cumsum([len(x.split()) for x in lines])
@@ -69,12 +75,12 @@ def fingerprints(text: str | None, run_words: int, stretch_words: int) -> list[t
         back = int(np.searchsorted(ends, ends[i - 1] - stretch_words, "left")) if i else 0
         ahead = int(np.searchsorted(ends, ends[end - 1] + stretch_words, "left")) + 1
         out.append((np.uint64(runs[i]).view(np.int64).item(), i, end - i,
-                    hashes[back:i][::-1].tolist(), hashes[end:ahead].tolist()))
+                    running_hashes(hashes[back:i][::-1]), running_hashes(hashes[end:ahead])))
     return out
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text: str, run_words: int, stretch_words: int) -> DataFrame:
-    """Line ranges to delete, by id and text hash: all but the first of each repeated run."""
+    """Line ranges to delete, by id and text hash: what any earlier place has around each fingerprint."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,20 +96,31 @@ def repeated_lines(docs: DataFrame, id_col: str, text: str, run_words: int, stre
     prints = written(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text))
                      .mapInArrow(select, f"id {id_type}, text_hash long, {_PRINTS}"), "line-prints")
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "line")
-    first = (prints.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first <> last").select("hash", "first"))
-    found = prints.join(first, "hash").withColumn("is_first", place == F.col("first"))
-    origin = (found.where("is_first").groupBy("hash")
-              .agg(F.first("before").alias("before_0"), F.first("after").alias("after_0")))
+    repeated = (prints.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                .where("first <> last").select("hash"))
+    found = prints.join(repeated, "hash")
+
+    def levels(side: str) -> Column:
+        """The first 1, 2, ... lines on one side of a fingerprint."""
+        return F.transform(side, lambda key, i: F.struct(F.lit(side).alias("side"), (i + 1).alias("n"), key.alias("key")))
+
+    itself = F.array(F.struct(F.lit("").alias("side"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")))
+    owners = (found.select("hash", place.alias("place"), F.explode(F.concat(itself, levels("before"), levels("after"))).alias("level"))
+              .groupBy("hash", "level").agg(F.min("place").alias("place")))
+    # a place that owns some lines owns all longer runs from there, so the shortest tells how far others go
+    new = owners.groupBy("hash", "place").agg(*(
+        F.min(F.when(F.col("level.side") == side, F.col("level.n"))).alias(f"new_{side or 'itself'}") for side in ("", "before", "after")))
+    new = new.select(F.col("hash").alias("h"), F.col("place.id").alias("i"), F.col("place.text_hash").alias("t"),
+                     F.col("place.line").alias("l"), "new_itself", "new_before", "new_after")
+    same = (F.col("hash") == F.col("h")) & F.col("id").eqNullSafe(F.col("i")) & (F.col("text_hash") == F.col("t")) & (F.col("line") == F.col("l"))
 
-    def shared(a: str, b: str) -> F.Column:
-        """How many leading elements two arrays have in common."""
-        same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-        return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)).cast("int")
+    def shared(side: str) -> Column:
+        """How many lines on one side an earlier place has as well."""
+        return F.coalesce(F.col(f"new_{side}") - 1, F.size(side))
 
-    return (found.where("not is_first").join(origin, "hash")
-            .select("id", "text_hash", (F.col("line") - shared("before", "before_0")).alias("start"),
-                    (F.col("line") + F.col("lines") + shared("after", "after_0")).alias("end")))
+    return (found.join(new, same, "left").where("new_itself is null")
+            .select("id", "text_hash", (F.col("line") - shared("before")).alias("start"),
+                    (F.col("line") + F.col("lines") + shared("after")).alias("end")))
 
 
 @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed_lines", IntegerType()),
@@ -131,8 +148,8 @@ def remove_repeated_lines(docs: DataFrame, into: str = "repeats", id_col: str =
                           run_words: int = RUN_WORDS, stretch_words: int = STRETCH_WORDS) -> DataFrame:
     """Texts without the line runs that an earlier document, or place, already has.
 
-    Any run of whole lines with ``stretch_words`` words or more that two texts share is
-    found; runs from ``run_words`` words on may be. The first occurrence, by id and
+    Any run of whole lines with ``stretch_words`` words or more that some earlier text has
+    is deleted whole; runs from ``run_words`` words on may be. The first occurrence, by id and
     then line, stays whole. Lines are compared without surrounding white space. Column
     ``into`` says how many lines and words went; ``text`` may be left empty.
 

@@ -51,7 +51,8 @@ def chunks(texts: list, size: int = CHUNK_CHARS) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def _powers(count: int) -> np.ndarray:
+def powers(count: int) -> np.ndarray:
+    """The first powers of an odd 64-bit number, from 1 on."""
     out = np.full(count, _BASE)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -66,7 +67,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     place = np.arange(len(data)) - np.repeat(starts, lengths)[:len(data)]
     values = np.where(data == 32, 0, data.astype(np.uint64) + np.uint64(1))
-    values *= _powers(int(lengths.max()))[place]
+    values *= powers(int(lengths.max()))[place]
     return mixed(np.add.reduceat(values, starts))
 
 

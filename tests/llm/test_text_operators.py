@@ -158,6 +158,32 @@ def test_short_lines_before_a_long_one_go_with_it(documents):
     assert got == {i: text if i < 100 else "" for i, text in rows}
 
 
+def test_copies_of_edited_texts_are_deleted_whole(documents):
+    lines = [made_up_text(i, 12) for i in range(30)]
+    rows = [(1, "\n".join(lines))]
+    for k in range(1, 29):
+        edited = "\n".join([*lines[:k], f"edited {k}", *lines[k + 1:]])
+        rows += [(2 * k, edited), (2 * k + 1, edited)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(rows)).where("doc_id > 1").collect()}
+    assert all(got[2 * k + 1] == "" and f"edited {k}" in got[2 * k] for k in range(1, 29))
+
+
+def test_every_line_of_a_long_repeat_is_deleted(documents):
+    r = random.Random(7)
+    lines = [made_up_text(i, r.choice([0, 1, 3, 12, 30, 70]), 50) for i in range(30)]
+    texts = {i: [x if r.random() < 0.9 else f"own {i} {k}" for k, x in enumerate(lines[r.randrange(25):][:r.randrange(3, 20)])] for i in range(50)}
+    docs = documents([(i, "\n".join(t)) for i, t in texts.items()])
+    gone = {(row.id, k) for row in line_dedup.repeated_lines(docs, "doc_id", "text", 25, 50).collect() for k in range(row.start, row.end)}
+    earlier = {25: set(), 50: set()}
+    must, may = set(), set()
+    for i, t in texts.items():
+        runs = [(a, b, len(" ".join(t[a:b]).split())) for a in range(len(t)) for b in range(a + 1, len(t) + 1)]
+        for words, repeats in ((50, must), (25, may)):
+            repeats |= {(i, k) for a, b, n in runs if n >= words and tuple(t[a:b]) in earlier[words] for k in range(a, b)}
+            earlier[words] |= {tuple(t[a:b]) for a, b, n in runs if n >= words}
+    assert must and must <= gone <= may
+
+
 def test_no_long_repeated_stretch_is_left(documents):
     r = random.Random(2)
     lines = [made_up_text(i, r.randrange(1, 40), 50) for i in range(40)]
