@@ -1,7 +1,7 @@
 """Quality rules: text statistics and n-gram perplexity within a band per language.
 
 The language model is a modified Kneser-Ney model over 4 characters (UTF-16 units), one
-per language, counted by Spark over every text. Only n-grams frequent enough to matter
+per language, counted by Spark over every different text. Only n-grams frequent enough to matter
 are broadcast, as sorted arrays of n-gram codes with their probabilities; how many
 those can be has a fixed bound. Each language's perplexity band follows from its own
 documents, so texts far outside what the language looks like are rejected.
@@ -174,13 +174,17 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tupl
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang",
         entries: int = MODEL_ENTRIES) -> dict[str | None, LanguageModel]:
-    """Models by language, counted over every text of ``docs``; texts without a language share one.
+    """Models by language, counted over the different texts of ``docs``.
+
+    Texts without a language share a model. Copies count once, else a text with many would
+    seem more like its language than any other.
 
     Of each order, n-grams with at least the share 1 / ``entries`` of all occurrences
     are kept, so at most ``entries`` are, however large the corpus. Others are scored
     by backing off, with weights that still count them.
     """
-    grams = written(gram_counts(docs, text, lang), "gram-counts")
+    different = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hashed"))
+    grams = written(gram_counts(different.dropDuplicates(["lang", "hashed"]), "text", "lang"), "gram-counts")
     levels: list[dict] = []
     for order in range(ORDER, 0, -1):
         total = grams.agg(F.sum("n")).first()[0] or 0
@@ -223,23 +227,24 @@ def judge(docs: DataFrame, into: str = "quality", text: str = "text", lang: str
     ``base_failed``: fewer than 50 words, or over half of them in repeated 3-word
     windows. ``kept``: the base rules hold and log-perplexity lies within the
     language's band, which reaches ``width`` times the distance between the quartiles
-    beyond each quartile. Quartiles are taken over the language's documents that pass the
-    base rules. NULL and empty texts fail the base rules; texts without a language have
+    beyond each quartile. Quartiles are taken over the language's different texts that pass
+    the base rules, so copies don't narrow the band. NULL and empty texts fail the base rules; texts without a language have
     a band of their own. Repeated rows are judged alike.
     """
     scored = free_name(docs, "measured")
     docs = docs.select(*(keep or docs.columns), measures(docs, fit(docs, text, lang), text, lang).alias(scored),
-                       F.col(lang).cast("string").alias(band_of := free_name(docs, "band_of")))
+                       F.col(lang).cast("string").alias(band_of := free_name(docs, "band_of")),
+                       F.xxhash64(text).alias(hashed := free_name(docs, "hashed")))
     m = {f: F.col(f"{scored}.{f}") for f in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "entropy")}
     failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_REPEATED_SHARE * m["n_words"])
     docs = written(docs, "measured")
-    quartiles = (docs.where(~failed).groupBy(F.col(band_of).alias("l"))
-                 .agg(F.percentile(F.round(m["entropy"], 3), [0.25, 0.75]).alias("q")))
+    different = docs.where(~failed).groupBy(F.col(band_of).alias("l"), hashed).agg(F.min(m["entropy"]).alias("entropy"))
+    quartiles = different.groupBy("l").agg(F.percentile(F.round("entropy", 3), [0.25, 0.75]).alias("q"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.02)) * width
     bands = quartiles.select("l", (F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high"))
     bands = bands.select("l", F.struct("low", "high").alias(band := free_name(docs, "band")))
     limits = F.col(band)
     kept = F.coalesce(~failed & m["entropy"].between(limits["low"], limits["high"]), F.lit(False))
     return (docs.join(bands.withColumnRenamed("l", key := free_name(docs, "l")), F.col(band_of).eqNullSafe(F.col(key)), "left")
-            .select(*(c for c in docs.columns if c not in (scored, band_of, into)),
+            .select(*(c for c in docs.columns if c not in (scored, band_of, hashed, into)),
                     F.struct(*(m[f].alias(f) for f in m), failed.alias("base_failed"), kept.alias("kept")).alias(into)))

@@ -80,6 +80,11 @@ def test_texts_unlike_their_language_are_rejected(documents):
     assert {r.doc_id for r in judged if r.base_failed} == {101, 102}
 
 
+def test_copies_of_one_text_leave_others_in_the_band(documents):
+    rows = [(i, made_up_text(i, 80)) for i in range(40)] + [(100 + i, made_up_text(0, 80)) for i in range(160)]
+    assert quality.judge(documents(rows)).where("not quality.kept").count() == 0
+
+
 # --- decontamination
 
 def test_benchmark_hits_equal_a_plain_search(spark, documents):
