@@ -49,7 +49,7 @@ def letter_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for row, text in enumerate(texts):
         units = np.frombuffer(f" {text or ''} ".lower().encode("utf-16-le"), np.uint16)
         letter = _letters()[units]
-        has[row] = letter.any()
+        has[row] = any(map(str.isalpha, text or ""))
         if not has[row]:
             continue
         units = np.where(letter, units, 32).astype(np.uint32)[letter | np.append(True, letter[:-1])]

@@ -257,6 +257,10 @@ def test_languages_are_told_apart_on_unseen_texts(spark, documents):
     assert language_id.fit(documents([(1, "text", None)])).predict(["text"])[0] == ["und"]
 
 
+def test_emoji_are_no_letters():
+    assert language_id.letter_features(["😀 🎉", "😀 a", "𐐀", "12"])[1].tolist() == [False, True, True, False]
+
+
 # --- pages
 
 def test_article_text_without_its_surroundings(spark):
