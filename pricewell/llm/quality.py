@@ -1,26 +1,30 @@
 """Quality rules: text statistics and n-gram perplexity within a band per language.
 
 The language model is a modified Kneser-Ney model over 4 characters (UTF-16 units), one
-per language, counted by Spark over every different text. Only n-grams frequent enough to matter
-are broadcast, as sorted arrays of n-gram codes with their probabilities; how many
-those can be has a fixed bound. Each language's perplexity band follows from its own
+per language, counted by Spark over every different text. All n-grams are kept, as sorted blocks of
+n-gram codes with their probabilities. Tasks read the blocks that their texts need and hold
+a few at a time, so memory does not grow with the corpus. Each language's perplexity band follows from its own
 documents, so texts far outside what the language looks like are rejected.
 """
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.llm.text import chunks, free_name, spaced_words, window_hashes, word_hashes, written
 
 ORDER = 4
-MODEL_ENTRIES = 2_000_000
+BLOCK_ENTRIES, HELD_BLOCKS = 500_000, 16
+FLOOR = 1.0 / (1 << 16)  # every UTF-16 unit is possible
 BAND_WIDTH = 3.0
 MIN_WORDS, MAX_REPEATED_SHARE = 50, 0.5
 _HELD_GRAMS = 1_000_000
@@ -133,70 +137,144 @@ def _discounted(grams: DataFrame) -> DataFrame:
         (F.col("spared") / F.col("total")).alias("backoff"))
 
 
+class SortedValues:
+    """Values by key, in sorted blocks that are sent to executors one by one and read when needed."""
+
+    def __init__(self):
+        self.first: list[int] = []
+        self.blocks: list[Broadcast] = []
+
+    def add(self, first: int, block: Broadcast) -> None:
+        """Append a block; blocks come in the order of their keys."""
+        self.first.append(first)
+        self.blocks.append(block)
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the wanted keys (0 if absent), and which are there."""
+        out, known = np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+        place = np.searchsorted(np.array(self.first, np.int64), wanted, "right") - 1
+        for number in np.unique(place[place >= 0]):
+            rows = np.flatnonzero(place == number)
+            keys, values = _block(self.blocks[number])
+            at = np.minimum(np.searchsorted(keys, wanted[rows]), len(keys) - 1)
+            known[rows] = keys[at] == wanted[rows]
+            out[rows] = np.where(known[rows], values[at], 0.0)
+        return out, known
+
+
+_held: OrderedDict[int, tuple[Broadcast, np.ndarray, np.ndarray]] = OrderedDict()
+
+
+def _block(block: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of a block; only the blocks used last stay in memory."""
+    found = _held.pop(id(block), None)
+    if found is None or found[0] is not block:
+        keys, values = block.value
+        if hasattr(block, "_path"):  # it can be read again from there
+            vars(block).pop("_value", None)
+        found = (block, np.frombuffer(keys, np.int64), np.frombuffer(values, np.float64))
+    _held[id(block)] = found
+    if len(_held) > HELD_BLOCKS:
+        _held.popitem(last=False)
+    return found[1:]
+
+
 class LanguageModel:
-    """One language's interpolated probabilities in sorted arrays, one pair per order."""
-
-    def __init__(self, levels: list[pd.DataFrame]):
-        self.known, self.logp, self.contexts, self.backoff = [], [], [], []
-        floor = 1.0 / (1 << 16)  # every UTF-16 unit is possible
-        for k, level in enumerate(levels):
-            level = level.sort_values("gram", key=lambda g: g.to_numpy().view(np.uint64))
-            grams = level["gram"].to_numpy().view(np.uint64)
-            lower = np.full(len(grams), floor) if k == 0 else np.exp(self.score(grams, k))
-            contexts, first = np.unique(grams >> np.uint64(16), return_index=True)
-            self.known.append(grams)
-            self.logp.append(np.log(level["own"].to_numpy() + level["backoff"].to_numpy() * lower))
-            self.contexts.append(contexts)
-            self.backoff.append(np.log(level["backoff"].to_numpy()[first]))
-        self.floor = np.log(floor)
+    """One language's interpolated log-probabilities and back-off weights, by order."""
+
+    def __init__(self):
+        self.logp = [SortedValues() for _ in range(ORDER)]
+        self.backoff = [SortedValues() for _ in range(ORDER)]
 
     def score(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log-probability of the last unit of each n-gram given the ones before it."""
         if order == 0:
-            return np.full(len(grams), np.log(1.0 / (1 << 16)))
+            return np.full(len(grams), np.log(FLOOR))
         grams = grams & np.uint64((1 << 16 * order) - 1)
-        out, known = _looked_up(self.known[order - 1], self.logp[order - 1], grams)
+        out, known = self.logp[order - 1].look_up(grams.view(np.int64))
         rest = np.flatnonzero(~known)
         if len(rest):
-            weight, _ = _looked_up(self.contexts[order - 1], self.backoff[order - 1], grams[rest] >> np.uint64(16))
+            weight, _ = self.backoff[order - 1].look_up((grams[rest] >> np.uint64(16)).view(np.int64))
             out[rest] = weight + self.score(grams[rest], order - 1)
         return out
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the wanted keys (0 if absent), and which are there."""
-    if not len(keys):
-        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return np.where(known, values[at], 0.0), known
+def _interpolated(weighed: DataFrame, lower: DataFrame | None, order: int) -> DataFrame:
+    """Probability ``p`` of every n-gram of one order, given those of the order below."""
+    if lower is None:
+        return weighed.withColumn("p", F.col("own") + F.col("backoff") * FLOOR)
+    shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))
+    below = lower.select(F.col("lang").alias("l"), F.col("gram").alias("g"), F.col("p").alias("below"))
+    return (weighed.join(below, F.col("lang").eqNullSafe(F.col("l")) & (shorter == F.col("g")))
+            .select("lang", "gram", "own", "backoff", (F.col("own") + F.col("backoff") * F.col("below")).alias("p")))
+
+
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows (lang, level, key, value) as blocks of keys and values."""
+    held: list[pd.DataFrame] = []
+
+    def flushed() -> pd.DataFrame:
+        rows = [(None if pd.isna(lang) else lang, level, part["key"].iloc[0], part["key"].to_numpy(np.int64).tobytes(),
+                 part["value"].to_numpy(np.float64).tobytes())
+                for (lang, level), part in pd.concat(held).groupby(["lang", "level"], dropna=False, sort=False)]
+        held.clear()
+        return pd.DataFrame(rows, columns=["lang", "level", "first", "keys", "values"])
 
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ENTRIES:
+            yield flushed()
+    if held:
+        yield flushed()
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang",
-        entries: int = MODEL_ENTRIES) -> dict[str | None, LanguageModel]:
+
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str | None, LanguageModel]:
     """Models by language, counted over the different texts of ``docs``.
 
     Texts without a language share a model. Copies count once, else a text with many would
-    seem more like its language than any other.
-
-    Of each order, n-grams with at least the share 1 / ``entries`` of all occurrences
-    are kept, so at most ``entries`` are, however large the corpus. Others are scored
-    by backing off, with weights that still count them.
+    seem more like its language than any other. Every n-gram is kept. The driver handles
+    one block of them at a time.
     """
+    spark = docs.sparkSession
     different = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hashed"))
-    grams = written(gram_counts(different.dropDuplicates(["lang", "hashed"]), "text", "lang"), "gram-counts")
-    levels: list[dict] = []
-    for order in range(ORDER, 0, -1):
-        total = grams.agg(F.sum("n")).first()[0] or 0
-        kept = _discounted(grams).where(F.col("n") * entries >= total).select("lang", "gram", "own", "backoff")
-        kept = kept.toPandas()
-        levels.insert(0, {None if pd.isna(name) else name: kept[kept["lang"].isna() if pd.isna(name) else kept["lang"] == name]
-                          for name in kept["lang"].unique()})
-        if order > 1:  # below the top, an n-gram counts once for each different unit before it
-            shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))
-            grams = written(grams.groupBy("lang", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "gram-counts")
-    empty = pd.DataFrame({"gram": np.empty(0, np.int64), "own": np.empty(0), "backoff": np.empty(0)})
-    return {name: LanguageModel([level.get(name, empty) for level in levels]) for name in levels[0]}
+    grams = [written(gram_counts(different.dropDuplicates(["lang", "hashed"]), "text", "lang"), "gram-counts")]
+    for order in range(ORDER - 1, 0, -1):  # below the top, an n-gram counts once for each different unit before it
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1))
+        grams.insert(0, written(grams[0].groupBy("lang", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "gram-counts"))
+    lower, tables = None, []
+    for order, counted in enumerate(grams, 1):
+        lower = written(_interpolated(_discounted(counted), lower, order), "gram-weights")
+        context = F.shiftrightunsigned("gram", 16)
+        tables += [lower.select("lang", F.lit(order - 1).alias("level"), F.col("gram").alias("key"), F.log("p").alias("value")),
+                   lower.groupBy("lang", context.alias("key")).agg(F.log(F.first("backoff")).alias("value"))
+                   .select("lang", F.lit(ORDER + order - 1).alias("level"), "key", "value")]
+    place = ["lang", "level", "key"]
+    blocks = written(reduce(DataFrame.union, tables).repartitionByRange(*place).sortWithinPartitions(*place)
+                     .mapInPandas(_packed, "lang string, level int, first long, keys binary, values binary"), "gram-blocks")
+    models: dict[str | None, LanguageModel] = {}
+    sent = [(r["lang"], r["level"], r["first"], spark.sparkContext.broadcast((bytes(r["keys"]), bytes(r["values"]))))
+            for r in blocks.toLocalIterator()]
+    for name, level, first, block in sorted(sent, key=lambda r: r[2]):
+        model = models.setdefault(name, LanguageModel())
+        (model.logp + model.backoff)[level].add(first, block)
+    return models
+
+
+def entropies(texts: list[str | None], languages: list[str | None], models: dict) -> list[float | None]:
+    """Log-perplexity per UTF-16 unit of each text; all texts of a language are looked up at once."""
+    out: list[float | None] = [None] * len(texts)
+    by_language: dict[str | None, list[int]] = {}
+    for row, (text, language) in enumerate(zip(texts, languages, strict=True)):
+        if text and language in models:
+            by_language.setdefault(language, []).append(row)
+    for language, rows in by_language.items():
+        grams = [character_grams(texts[row]) for row in rows]
+        different, place = np.unique(np.concatenate(grams), return_inverse=True)
+        scores = np.split(models[language].score(different)[place], np.cumsum([len(g) for g in grams])[:-1])
+        for row, score in zip(rows, scores, strict=True):
+            out[row] = -score.mean()
+    return out
 
 
 def measures(docs: DataFrame, models: dict, text: str = "text", lang: str = "lang") -> Column:
@@ -204,16 +282,12 @@ def measures(docs: DataFrame, models: dict, text: str = "text", lang: str = "lan
 
     ``entropy`` is NULL for NULL and empty texts and for a language without a model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
     @F.pandas_udf(f"{STATISTICS}, entropy double")
     def measured(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         rows, languages, out = texts.tolist(), langs.tolist(), []
         for part in chunks(rows):
             frame = pd.DataFrame(text_statistics(rows[part]))
-            frame["entropy"] = [
-                -model.score(character_grams(t)).mean() if t and (model := shared.value.get(language)) else None
-                for t, language in zip(rows[part], languages[part], strict=True)]
+            frame["entropy"] = entropies(rows[part], languages[part], models)
             out.append(frame.astype({"entropy": "float64"}))
         return pd.concat(out, ignore_index=True)
 

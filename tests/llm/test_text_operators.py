@@ -71,6 +71,13 @@ def test_model_probabilities_add_up(spark, documents):
     assert np.exp(model.score(every)).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_a_language_model_does_not_depend_on_other_languages(documents):
+    rows = [(i, made_up_text(i, 30)) for i in range(10)]
+    grams = np.unique(np.concatenate([quality.character_grams(t) for _, t in rows]))
+    alone, beside = (quality.fit(documents(r))["en"].score(grams) for r in (rows, [*rows, (99, "ab " * 1_500_000, "xx")]))
+    assert alone == pytest.approx(beside, abs=1e-9)
+
+
 def test_texts_unlike_their_language_are_rejected(documents):
     r = random.Random(0)
     noise = " ".join("".join(chr(r.randrange(0x21, 0x7F)) for _ in range(6)) for _ in range(80))
