@@ -1,7 +1,8 @@
 """License statements in texts, by an exact set-similarity join with templates.
 
-Every line is a set of words, and so is every template. Words are put in one global
-order, rarest in the corpus first. A line that holds enough of a template must hold one
+Every line is a set of words, and so are the words around every line break, as far as a
+statement that is wrapped there can reach. Templates are sets of words too. Words are put
+in one global order, rarest in the corpus first. A line that holds enough of a template must hold one
 of its first few words in that order, so only such lines are candidates; their size and
 the position of the first common word then bound the overlap, and what is left is
 counted exactly. No line that meets the threshold is missed.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,6 +53,7 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]], threshold: float, frequency: dict[bytes, int]):
         sets = [(label, frozenset(alphanumeric_words(text))) for label, text in templates]
         words = sorted(set().union(*(s for _, s in sets)), key=lambda w: (frequency.get(w, 0), w))
+        self.longest = max((len(alphanumeric_words(text)) for _, text in templates), default=0)
         self.place = {w: i for i, w in enumerate(words)}
         self.vocabulary = frozenset(words)
         self.templates, self.prefixes = [], {}
@@ -100,8 +103,8 @@ def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] =
 
     ``n_words``; ``n_phrases`` (places where a phrase's words stand together) and the
     word positions ``first_word`` and ``last_word`` of the first and last of them;
-    ``phrase_labels``; ``template_labels`` of the templates of which some line holds at
-    least the share ``threshold`` of the words; ``score``, the largest such share. Words
+    ``phrase_labels``; ``template_labels`` of the templates of which some line, or some
+    words across line breaks, hold at least the share ``threshold``; ``score``, the largest such share. Words
     are runs of ASCII letters and digits, A-Z lower-cased, and characters beyond ASCII.
 
     ``docs`` supplies the word frequencies, counted over all texts. NULL and empty texts
@@ -129,10 +132,15 @@ def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] =
         rows = []
         for t in batch:
             words, labels, score = [], set(), 0.0
-            for line in (t or "").split("\n"):
-                in_line = alphanumeric_words(line)
+            lines = [in_line for x in (t or "").split("\n") if (in_line := alphanumeric_words(x))]
+            breaks = []
+            for in_line in lines:
                 words += in_line
-                for label, share in index.matches(in_line):
+                breaks.append(len(words))
+            reach = index.longest - 1
+            wrapped = (words[max(0, at - reach):at + reach] for at in breaks[:-1])
+            for block in chain(lines, wrapped):
+                for label, share in index.matches(block):
                     labels.add(label)
                     score = max(score, share)
             found = list(places(words))

@@ -248,6 +248,17 @@ def test_license_join_equals_comparing_every_line(documents):
         assert (row.n_phrases, row.first_word, row.last_word) == (len(at), min(at, default=None), max(at, default=None))
 
 
+def test_wrapped_license_notices_are_found(documents):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mpl-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not",
+        "apache-2.0": "Licensed\nunder the\n\nApache License,\nVersion\n2.0"}
+    docs = documents([(i, f"{made_up_text(i)}\n{t}\n{made_up_text(i)}", label) for i, (label, t) in enumerate(notices.items())])
+    found = docs.select("lang", license_scan.scan(docs)["template_labels"].alias("labels")).collect()
+    assert {r.lang: r.labels for r in found} == {label: [label] for label in notices}
+
+
 # --- language
 
 def test_languages_are_told_apart_on_unseen_texts(spark, documents):
