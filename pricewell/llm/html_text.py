@@ -9,7 +9,6 @@ never template, and menus, footers, forms and the like never are main text.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 ARTICLE, PLAIN, ASIDE = 2, 1, 0
 
-#: Elements that never hold main text, and words in class, id or role that say the same.
+#: Elements that never hold main text, and whole names in class, id or role that say the same.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header iframe menu nav noscript object "
                        "script select style svg template textarea".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -28,6 +27,8 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement adverts alert banner breadc
                         "newsletter notice notices popup promo related search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements whose names say nothing about their text: they style the page, or title it.
+UNNAMED_TAGS = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Elements that start and end a block of text.
 BLOCK_TAGS = ASIDE_TAGS | ARTICLE_TAGS | frozenset(
     "address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -37,27 +38,38 @@ OPEN_ENDED = frozenset("caption dd dt hr li p tbody td tfoot th thead tr".split(
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page and the kind of place that each stands in."""
+    """Collects the text blocks of a page and the kind of place that each stands in.
+
+    An element named like a menu or an advert holds no main text, unless an article element
+    is found in it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.kinds: list[int] = []
-        self._open: list[tuple[str, int]] = []
+        self._open: list[tuple[str, int, tuple[int, ...]]] = []  # tag, kind, numbers of the named elements around
+        self._within: list[tuple[int, ...]] = []
+        self._named = 0
+        self._around_article: set[int] = set()
         self._text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
+        self.kinds = [kind if self._around_article.issuperset(within) else ASIDE
+                      for kind, within in zip(self.kinds, self._within, strict=True)]
 
-    def _kind(self) -> int:
-        return self._open[-1][1] if self._open else PLAIN
+    def _place(self) -> tuple[int, tuple[int, ...]]:
+        return self._open[-1][1:] if self._open else (PLAIN, ())
 
     def _end_block(self) -> None:
         line = " ".join("".join(self._text).split())
         self._text.clear()
         if line:
             self.lines.append(line)
-            self.kinds.append(self._kind())
+            kind, within = self._place()
+            self.kinds.append(kind)
+            self._within.append(within)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in BLOCK_TAGS:
@@ -67,13 +79,18 @@ class Blocks(HTMLParser):
         self._end_block()
         if tag in OPEN_ENDED:
             return
-        kind = self._kind()
-        names = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z0-9]+", (v or "").lower())}
-        if kind == ASIDE or (tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE)) or names & ASIDE_NAMES:
+        kind, within = self._place()
+        if tag in ARTICLE_TAGS:
+            self._around_article.update(within)
+        if kind == ASIDE or (tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE)):
             kind = ASIDE
         elif tag in ARTICLE_TAGS:
             kind = ARTICLE
-        self._open.append((tag, kind))
+        names = {w for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()}
+        if tag not in UNNAMED_TAGS and names & ASIDE_NAMES:
+            within = (*within, self._named)
+            self._named += 1
+        self._open.append((tag, kind, within))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # "/>" ends an element in XML only

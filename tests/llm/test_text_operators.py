@@ -292,6 +292,17 @@ def test_article_text_without_its_surroundings(spark):
     assert got[5] == got[6] == "" and got[7] == "menu\n\nown 7\n\nfooter"
 
 
+def test_names_hide_neither_articles_nor_headings():
+    def kept(html):
+        found = html_text.Blocks(html)
+        return [x for x, kind in zip(found.lines, found.kinds, strict=True) if kind != html_text.ASIDE]
+
+    assert kept("<body class='sidebar'><div>one</div><div class='ad'>two</div>") == ["one"]
+    assert kept("<div id='content-no-ads'>one</div><div class='big ads'>two</div>") == ["one"]
+    assert kept("<article><h1 class='header'>one</h1><p>two<div class='share'>three</div></article>") == ["one", "two"]
+    assert kept("<div class='widget'><p>one</p><div><main>two</main></div><nav>three</nav><div id='menu'>four</div></div>") == ["one", "two"]
+
+
 def test_neighbours_share_their_template():
     pages = [("h", [*"ab", str(i // 2), "z"], [1] * 4, i) for i in range(6)] + [("k", ["a"], [1], 9)]
     assert [(p, text) for p, text, _ in html_text.differenced(iter(pages))] == [(i, str(i // 2)) for i in range(6)] + [(9, "a")]
