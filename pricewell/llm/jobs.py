@@ -20,6 +20,9 @@ from pricewell.llm import (
     mixing,
     quality,
     simhash,
+    source_divergence,
+    substring_dedup,
+    token_alignment,
     token_counts,
     warc,
 )
@@ -119,3 +122,27 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(index, f"{folder}/seekable").select(
         F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every two sources of a language are apart in their words, and each source's favourite terms."""
+    return source_divergence.compare_sources(_table(spark, tables_dir, "documents"))
+
+
+def tokens_across_tokenizers(spark: SparkSession, tables_dir: str, byte_level_path: str | None = None,
+                             piece_path: str | None = None) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned, and how usual their links are in the corpus.
+
+    The files default to a byte-level and a piece vocabulary in folder ``TOKENIZER_DIR``.
+    """
+    return token_alignment.align_tokens(
+        _table(spark, tables_dir, "documents"),
+        byte_level_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+        piece_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the others."""
+    cut = substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "passages.n_words", "passages.n_removed",
+                      F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
