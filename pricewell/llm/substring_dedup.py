@@ -81,7 +81,7 @@ def repeated_suffixes(words: list[list[bytes]], passage: int) -> list[np.ndarray
 def _subtrees(passage: int):
     def repeats(group: pd.DataFrame) -> pd.DataFrame:
         found = repeated_suffixes([w.split(b" ") for w in group["words"]], passage)
-        rows = [(i, h, first + int(a), first + int(b) + passage - 1)
+        rows = [(i, h, first + int(a), first + int(b))
                 for i, h, first, marked in zip(group["id"], group["text_hash"], group["first"], found, strict=True)
                 for a, b in np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2)]
         return pd.DataFrame(rows, columns=["id", "text_hash", "start", "end"]).astype(
@@ -91,7 +91,11 @@ def _subtrees(passage: int):
 
 
 def repeated_passages(docs: DataFrame, passage: int, prefix: int, group_pieces: int) -> DataFrame:
-    """Word ranges of ``docs`` (id, text_hash, text) that lie in a passage found elsewhere too."""
+    """Passages of ``docs`` (id, text_hash, text) found elsewhere too, as ranges of their first words.
+
+    Where a prefix was lengthened, its whole range comes, and each passage in it that
+    occurs ``once`` comes as an exception: these can be told by counting, without a join.
+    """
     id_type = docs.schema["id"].dataType.simpleString()
     key = f"id {id_type}, text_hash long"
 
@@ -138,27 +142,32 @@ def repeated_passages(docs: DataFrame, passage: int, prefix: int, group_pieces:
 
     short = (suffixes.where("words is not null").groupBy(F.pmod("prefix", F.lit(groups)).alias("group"))
              .applyInPandas(_subtrees(passage), f"{key}, start long, end long"))
-    whole = suffixes.where("words is null").select("id", "text_hash", "first", "whole", "check")
-    twice = (whole.groupBy(F.col("whole").alias("w"), F.col("check").alias("c"))
-             .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    same = (F.col("whole") == F.col("w")) & (F.col("check") == F.col("c"))
-    return short.union(whole.join(twice, same).select("id", "text_hash", "first", F.col("first") + passage))
-
-
-def _without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """The words outside the given ranges, joined by spaces."""
-    out = []
-    for text, spans in zip(texts.tolist(), ranges.tolist(), strict=True):
-        words = spaced_words(text)
-        size = len(words)
-        if spans is not None and len(spans):
-            change = np.zeros(size + 1, np.int64)
-            for span in spans:
-                change[span["start"]] += 1
-                change[span["end"]] -= 1
-            words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-        out.append((None if text is None else b" ".join(words).decode(), size, size - len(words)))
-    return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
+    lengthened = (cuts.join(often.where(long), "prefix")
+                  .select("id", "text_hash", F.col("first").alias("start"), (F.col("last") + 1).alias("end")))
+    once = (suffixes.where("words is null").groupBy("whole", "check")
+            .agg(F.count(F.lit(1)).alias("n"), *(F.min(c).alias(c) for c in ("id", "text_hash", "first"))).where("n = 1")
+            .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + 1).alias("end")))
+    return short.union(lengthened).withColumn("once", F.lit(False)).union(once.withColumn("once", F.lit(True)))
+
+
+def _without(passage: int):
+    def without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        """The words outside all repeated passages, joined by spaces."""
+        out = []
+        for text, spans in zip(texts.tolist(), ranges.tolist(), strict=True):
+            words = spaced_words(text)
+            size = len(words)
+            if spans is not None and len(spans):
+                repeated = np.zeros(size, np.int64)
+                for span in sorted(spans, key=lambda s: s["once"]):
+                    repeated[span["start"]:span["end"]] = not span["once"]
+                so_far = np.append(0, np.cumsum(repeated))
+                at = np.arange(size)
+                words = [words[i] for i in np.flatnonzero(so_far[at + 1] == so_far[np.maximum(at + 1 - passage, 0)])]
+            out.append((None if text is None else b" ".join(words).decode(), size, size - len(words)))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
+
+    return without
 
 
 def remove_repeated_passages(docs: DataFrame, into: str = "passages", id_col: str = "doc_id", text: str = "text",
@@ -179,10 +188,10 @@ def remove_repeated_passages(docs: DataFrame, into: str = "passages", id_col: st
     hash_col, spans, result = (free_name(docs, n) for n in ("text_hash", "word_ranges", "without"))
     found = repeated_passages(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")),
                               passage, prefix, group_pieces)
-    ranges = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias(spans))
+    ranges = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end", "once")).alias(spans))
     ranges = ranges.withColumnsRenamed({"id": (other := free_name(docs, "range_id")), "text_hash": hash_col})
     joined = docs.join(ranges, docs[id_col].eqNullSafe(ranges[other]) & (F.xxhash64(docs[text]) == ranges[hash_col]), "left")
-    without = F.pandas_udf(_without, "text string, n_words long, n_removed long").asNondeterministic()
+    without = F.pandas_udf(_without(passage), "text string, n_words long, n_removed long").asNondeterministic()
     cut = joined.select(*(docs[c] for c in docs.columns), without(docs[text], F.col(spans)).alias(result))
     return cut.select(*(F.col(result)["text"].alias(c) if c == text else F.col(c) for c in docs.columns if c != into),
                       F.struct(F.col(result)["n_words"], F.col(result)["n_removed"]).alias(into))
