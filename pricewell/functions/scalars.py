@@ -85,6 +85,13 @@ def to_micros(ts: Column | str) -> Column:
     return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
 
 
+def from_micros(micros: Column | str) -> Column:
+    """The timestamp without time zone that many microseconds after 1970-01-01."""
+    day, m = F.lit(86_400_000_000), _col(micros)
+    seconds = (F.pmod(m, day).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.floor(m / day).cast("int"), F.lit(0), F.lit(0), seconds)
+
+
 def elapsed_fraction(as_of: dt.datetime, start: Column | str, end: Column | str) -> Column:
     """Share of a period elapsed at ``as_of``; NULL for a zero-length period."""
     moment = F.lit(as_of).cast("timestamp_ntz")

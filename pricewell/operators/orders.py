@@ -7,9 +7,13 @@ of latest orders reduce rows in every task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewell.functions.scalars import micros_between, to_micros
+
 ORDER_COLUMNS = ["order_id", "product_id", "order_time", "inventory_rate", "product_score",
                  "vendor_score", "effect_time_left"]
 
@@ -57,6 +61,30 @@ def latest_order_snapshot(orders: DataFrame) -> DataFrame:
     return distinct_orders(at_latest.where(F.col("effect_time_left") >= 0)).select(*ORDER_COLUMNS)
 
 
+def latest_orders_by_run(orders: DataFrame, first_run: dt.datetime, interval: dt.timedelta, runs: int) -> DataFrame:
+    """Each product's latest orders as every one of a series of runs would see them.
+
+    A run sees the order rows that had arrived by its time. One pass finds, per product and
+    interval, the latest orders that arrived in it; a later one supersedes them. Returns
+    the orders with the runs ``from_run`` to ``to_run`` (numbered from 0, the last one
+    excluded) in which they are their product's latest, over or not.
+    """
+    step = int(interval.total_seconds() * 1_000_000)
+    late = micros_between(F.lit(first_run).cast("timestamp_ntz"), "ingested_at")
+    arrived = (orders.where(F.col("order_time").isNotNull())
+               .withColumn("from_run", F.greatest(F.lit(0), F.ceil(late / step)).cast("int")).where(F.col("from_run") < runs)
+               .select(*ORDER_COLUMNS, "from_run"))
+    newest = Window.partitionBy("product_id", "from_run").orderBy(F.col("order_time").desc())
+    kept = (arrived.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+            .groupBy(*ORDER_COLUMNS).agg(F.min("from_run").alias("from_run")))
+    # few rows per product are left: the latest of each interval
+    so_far = Window.partitionBy("product_id").orderBy("from_run").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("product_id").orderBy("_at").rangeBetween(1, Window.unboundedFollowing)
+    return (kept.withColumn("_at", to_micros("order_time")).withColumn("_latest", F.max("_at").over(so_far))
+            .where("_at = _latest").withColumn("to_run", F.coalesce(F.min("from_run").over(later), F.lit(runs)))
+            .select(*ORDER_COLUMNS, "from_run", "to_run"))
+
+
 def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
     """Products of the first ``n`` latest-order rows, newest first, ids ascending.
 

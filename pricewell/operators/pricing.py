@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.scalars import bound_to_band, clamp
@@ -81,3 +81,42 @@ def below_cost(products: DataFrame, prices: DataFrame) -> DataFrame:
             .where(F.col("new_price") < F.col("cost_price"))
             .select("product_id", "user_id", "cost_price", "new_price",
                     (F.col("cost_price") - F.col("new_price")).alias("shortfall")))
+
+
+MARKDOWN_CLASSES = 1000
+
+
+def within_markdown_budget(prices: DataFrame, share: float = 0.2) -> DataFrame:
+    """Trim the deepest markdowns of each vendor whose markdowns exceed ``share`` of its old prices.
+
+    ``prices`` has product_id, user_id, old_price and new_price. A vendor over its budget
+    gets one ``markdown_limit``: no product is marked down by more than that share of its
+    old price, and the markdowns then add up to the budget. Products without a vendor or a
+    positive old price keep their price and don't count.
+
+    The markdowns cut to a share c add up to the least of M + c * O over all places to part
+    the vendor's products by depth, M being the markdowns of the shallower ones and O the
+    old prices of the others. So the limit is the greatest (budget - M) / O. Running sums
+    go by class of depth first, so that a vendor with very many products is spread out.
+    """
+    old, new = F.col("old_price"), F.col("new_price")
+    counted = F.col("user_id").isNotNull() & (old > 0) & ~F.isnan(old)
+    markdown = F.when(counted, F.greatest(old - new, F.lit(0.0)))
+    budgets = (prices.where(counted).groupBy("user_id").agg((F.sum(old) * share).alias("budget"), F.sum(markdown).alias("markdowns"))
+               .where("markdowns > budget").select("user_id", "budget"))
+    depths = (prices.where(counted & (old > new)).groupBy("user_id", (markdown / old).alias("depth"))
+              .agg(F.sum(markdown).alias("m"), F.sum(old).alias("o")).join(budgets, "user_id")
+              .withColumn("class", F.floor(F.col("depth") * MARKDOWN_CLASSES)))
+    by_class = Window.partitionBy("user_id").orderBy("class")
+    classes = depths.groupBy("user_id", "class").agg(F.sum("m").alias("m"), F.sum("o").alias("o"))
+    sums = classes.select("user_id", "class", (F.sum("m").over(by_class) - F.col("m")).alias("shallower"),
+                          F.sum("o").over(by_class.rowsBetween(0, Window.unboundedFollowing)).alias("deeper"))
+    within = Window.partitionBy("user_id", "class").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum(c).over(within), F.lit(0.0)) for c in ("m", "o")]
+    limits = (depths.withColumns({"m_before": before[0], "o_before": before[1]}).join(sums, ["user_id", "class"])
+              .groupBy("user_id").agg(F.max((F.col("budget") - F.col("shallower") - F.col("m_before"))
+                                            / (F.col("deeper") - F.col("o_before"))).alias("markdown_limit")))
+    limit = F.when(counted, F.col("markdown_limit"))
+    return (prices.join(limits, "user_id", "left").withColumn("markdown_limit", limit)
+            .select("product_id", "user_id", "old_price",
+                    F.when(markdown > limit * old, old - limit * old).otherwise(new).alias("new_price"), "markdown_limit"))

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,10 +227,12 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     """
     spark = rows.sparkSession
     _ship_kernel()
-    shards = assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"),
-                           cfg.shard_rows, cfg.seed).repartition("model_key", "shard")
-    sharded_path = write_table(shards, f"{work_dir}/shards")
-    sharded = spark.read.parquet(sharded_path)
+    sharded_path = write_table(assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"),
+                                             cfg.shard_rows, cfg.seed), f"{work_dir}/shards")
+    # Shuffled once and kept, so that a round moves only parameters; a lost part is read again.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sharded = spark.read.parquet(sharded_path).repartition(partitions, "model_key", "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    sharded.count()
     # A second read of the written shards is an independent relation, so joining the
     # layout back to state derived from it is not a self-join.
     layout = spark.read.parquet(sharded_path).select("model_key", "shard").distinct()
@@ -238,19 +241,24 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     state = spark.read.schema(STATE_SCHEMA).parquet(write_table(init, f"{work_dir}/state/init"))
     per_round = [cfg.steps // cfg.rounds + (1 if r < cfg.steps % cfg.rounds else 0) for r in range(cfg.rounds)]
     for round_no, steps in enumerate(per_round):
-        spread = layout.join(state.drop("shard"), "model_key")
-        shard_state = (sharded.groupBy("model_key", "shard")
-                       .cogroup(spread.groupBy("model_key", "shard"))
-                       .applyInPandas(_round_fn(cfg, steps, round_no), STATE_SCHEMA))
-        # in two steps, so that no group holds the parameters of more than about a thousand shards
-        averaged = (shard_state.groupBy("model_key", F.floor(F.col("shard") / AVERAGED_SHARDS))
-                    .applyInPandas(_average, STATE_SCHEMA)
-                    .groupBy("model_key").applyInPandas(_average, STATE_SCHEMA))
-        path = write_table(averaged, f"{work_dir}/state/round={round_no}")
+        path = write_table(next_state(sharded, layout, state, cfg, steps, round_no), f"{work_dir}/state/round={round_no}")
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
+    sharded.unpersist()
     return state.select("model_key", "n_rows", "params")
 
 
+def next_state(sharded: DataFrame, layout: DataFrame, state: DataFrame, cfg: TrainConfig, steps: int, round_no: int) -> DataFrame:
+    """One round: every shard takes ``steps`` steps from its key's parameters, then they are averaged."""
+    spread = layout.join(state.drop("shard"), "model_key")
+    shard_state = (sharded.groupBy("model_key", "shard")
+                   .cogroup(spread.groupBy("model_key", "shard"))
+                   .applyInPandas(_round_fn(cfg, steps, round_no), STATE_SCHEMA))
+    # in two steps, so that no group holds the parameters of more than about a thousand shards
+    return (shard_state.groupBy("model_key", F.floor(F.col("shard") / AVERAGED_SHARDS))
+            .applyInPandas(_average, STATE_SCHEMA)
+            .groupBy("model_key").applyInPandas(_average, STATE_SCHEMA))
+
+
 def params_to_layers(flat: list[float]) -> list[dict]:
     """Parameters in the registry's layer layout: weights[i][j] joins input i to unit j."""
     return [{"weights": w.tolist(), "bias": b.tolist()} for w, b in unpack(np.asarray(flat))]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewell.operators import audits
+from pricewell.operators import audits, trends
 from pricewell.operators import model as mdl
 from pricewell.plans.inputs import AS_OF, CANDIDATES, read_inputs
 from pricewell.plans.selection import recent_features
@@ -100,3 +101,28 @@ def validate_order_snapshots(spark: SparkSession, tables_dir: str,
     clean = snapshots.write_table(audits.accepted_orders(checked), f"{out_root}/clean")
     snapshots.write_table(audits.rejected_orders(checked), f"{out_root}/quarantine")
     return spark.read.parquet(clean)
+
+
+def vendor_sales_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's daily payment counts, split into periods of steady sales."""
+    return trends.sales_shifts(tables.daily_pay_counts(spark, tables_dir))
+
+
+def trailing_active_products(spark: SparkSession, tables_dir: str, days: int = 28, out_root: str | None = None) -> DataFrame:
+    """About how many distinct products sold in the 28 days up to each date.
+
+    Each run stores summaries of the orders that arrived since the last one, late orders
+    included, beside the stored ones, and combines them all.
+    """
+    out_root = out_root or job_dir(spark, "product_sketches", tables_dir)
+    orders = tables.order_snapshots(spark, tables_dir)
+    stored = [snapshots.version_folder(spark, out_root, v) for v in snapshots.committed_versions(spark, out_root)]
+    if stored:
+        # rows of the very last moment are summarized again: they may not have been complete, and can't count twice
+        orders = orders.where(F.col("ingested_at") >= spark.read.parquet(*stored).agg(F.max("arrived")).first()[0])
+    newest = orders.agg(F.max("ingested_at")).first()[0]
+    if newest is not None:
+        fresh = trends.product_sketches(orders).withColumn("arrived", F.lit(newest).cast("timestamp_ntz"))
+        stored.append(snapshots.write_snapshot(fresh, out_root, f"{len(stored):06d}"))
+    sketches = spark.read.parquet(*stored) if stored else trends.product_sketches(orders)
+    return trends.trailing_products(sketches, days)

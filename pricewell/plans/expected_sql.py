@@ -9,6 +9,8 @@ of how the jobs plan it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 # A plain decimal number, as accepted for vendor scores and training fields.
 DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 AS_OF = "TIMESTAMP '2025-08-01 00:00:00'"
@@ -440,3 +442,47 @@ WITH placed AS (
 )
 SELECT *, orders_during / nullif(orders_before, 0) AS uplift FROM counted
 """
+
+
+EFFECTIVE_PRICE_BANDS = """
+WITH v AS (SELECT product_id, effect_time AS s, expire_time + INTERVAL 1 MICROSECOND AS e,
+                  CASE WHEN isnan(highest_price) THEN NULL ELSE highest_price END AS hi,
+                  CASE WHEN isnan(lowest_price) THEN NULL ELSE lowest_price END AS lo
+           FROM promotions WHERE effect_time <= expire_time),
+moments AS (SELECT product_id, s AS t FROM v UNION SELECT product_id, e FROM v),
+stretches AS (SELECT product_id, t, lead(t) OVER (PARTITION BY product_id ORDER BY t) AS u FROM moments),
+banded AS (SELECT m.product_id, t, u, min(hi) AS hi, CASE WHEN count(lo) = count(*) THEN min(lo) END AS lo
+           FROM stretches m JOIN v ON m.product_id = v.product_id AND s <= t AND t < e GROUP BY m.product_id, t, u),
+marked AS (SELECT *, CASE WHEN lag(u) OVER w = t AND lag(hi) OVER w IS NOT DISTINCT FROM hi
+                               AND lag(lo) OVER w IS NOT DISTINCT FROM lo THEN 0 ELSE 1 END AS new
+           FROM banded WINDOW w AS (PARTITION BY product_id ORDER BY t)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY product_id ORDER BY t) AS period FROM marked)
+SELECT product_id, min(t) AS valid_from, max(u) - INTERVAL 1 MICROSECOND AS valid_to,
+       any_value(hi) AS highest_price, any_value(lo) AS lowest_price
+FROM numbered GROUP BY product_id, period"""
+
+ORDER_PRICE_BANDS = f"""
+SELECT o.order_id, o.product_id, o.order_time, b.valid_from AS band_from, b.highest_price, b.lowest_price
+FROM (SELECT DISTINCT order_id, product_id, order_time FROM order_snapshots) o
+LEFT JOIN ({EFFECTIVE_PRICE_BANDS}) b ON o.product_id = b.product_id AND o.order_time BETWEEN b.valid_from AND b.valid_to"""
+
+WEEKLY_RUNS = [dt.datetime(2025, 1, 13) + dt.timedelta(days=7 * i) for i in range(38)]
+
+REPRICE_PRICE_HISTORY = f"""
+WITH runs AS ({" UNION ALL ".join(
+    f"SELECT TIMESTAMP '{t}' AS run_time, product_id, old_price AS stored, new_price FROM ("
+    + REPRICE_POINT_IN_TIME.replace(CUTOFF, f"TIMESTAMP '{t}'") + ")" for t in WEEKLY_RUNS)})
+SELECT run_time, product_id, new_price, CASE WHEN row_number() OVER w = 1 THEN stored ELSE lag(new_price) OVER w END AS old_price
+FROM runs WINDOW w AS (PARTITION BY product_id ORDER BY run_time)"""
+
+REPRICE_WITHIN_MARKDOWN_BUDGET = f"""
+WITH priced AS (SELECT r.*, user_id, user_id IS NOT NULL AND coalesce(old_price > 0 AND NOT isnan(old_price), false) AS counted
+                FROM ({REPRICE_ALL_PRODUCTS}) r JOIN products USING (product_id)),
+marked AS (SELECT *, greatest(old_price - new_price, 0) AS m FROM priced WHERE counted),
+budgets AS (SELECT user_id, 0.2e0 * sum(old_price) AS budget FROM marked GROUP BY user_id HAVING sum(m) > 0.2e0 * sum(old_price)),
+parted AS (SELECT user_id, budget, sum(m) OVER w - m AS shallower, sum(old_price) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS deeper
+           FROM marked JOIN budgets USING (user_id) WINDOW w AS (PARTITION BY user_id ORDER BY m / old_price, product_id)),
+limits AS (SELECT user_id, max((budget - shallower) / deeper) AS markdown_limit FROM parted GROUP BY user_id)
+SELECT product_id, p.user_id, old_price, CASE WHEN counted THEN markdown_limit END AS markdown_limit,
+       CASE WHEN counted AND old_price - new_price > markdown_limit * old_price THEN old_price * (1 - markdown_limit) ELSE new_price END AS new_price
+FROM priced p LEFT JOIN limits l ON p.user_id = l.user_id"""

@@ -160,6 +160,22 @@ def reprice_all_products(spark: SparkSession, tables_dir: str, model_key: str =
     return commit_prices(spark, inputs.products, prices, out_root, version)
 
 
+def reprice_within_markdown_budget(spark: SparkSession, tables_dir: str, share: float = 0.2, model_key: str = mdl.DEFAULT_KEY,
+                                   min_price: float = MIN_PRICE, max_price: float = MAX_PRICE, out_root: str | None = None,
+                                   registry_root: str | None = None, products_root: str | None = None) -> DataFrame:
+    """Reprice every product, but keep each vendor's total markdown within a share of its old prices."""
+    inputs = read_inputs(spark, tables_dir, registry_root=registry_root, products_root=products_root)
+    version = f"budget{share}-{model_key.strip() or 'blank'}"
+    out_root = out_root or job_dir(spark, "reprice", tables_dir, version)
+    model = mdl.load_model(inputs.models, model_key)
+    prices = pricing.one_price_per_product(all_candidate_price_rows(inputs, model, min_price, max_price))
+    old = inputs.products.select("product_id", "user_id", F.col("current_price").alias("old_price"))
+    priced = snapshots.materialize(prices.join(old, "product_id"), f"{out_root}/untrimmed")
+    trimmed = snapshots.materialize(pricing.within_markdown_budget(priced, share), f"{out_root}/trimmed")
+    commit_prices(spark, inputs.products, trimmed, out_root, version)
+    return trimmed
+
+
 def reprice_vendor_products(spark: SparkSession, tables_dir: str, user_id: int = VENDOR,
                             as_of: dt.datetime = AS_OF, model_key: str = mdl.DEFAULT_KEY,
                             min_price: float = MIN_PRICE, max_price: float = MAX_PRICE,

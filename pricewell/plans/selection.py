@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewell.operators import bands
 from pricewell.operators import features as feat
 from pricewell.operators import orders as ords
 from pricewell.operators import promotions as promos
@@ -143,3 +144,13 @@ def features_averaged(spark: SparkSession, tables_dir: str, n: int = CANDIDATES,
 def promotion_order_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders during each promotion against the period before, to see which promotions sell."""
     return promos.promotion_order_uplift(tables.promotions(spark, tables_dir), tables.order_snapshots(spark, tables_dir))
+
+
+def effective_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one price band in force for each product at any time, from its overlapping promotions."""
+    return bands.effective_price_bands(tables.promotions(spark, tables_dir))
+
+
+def order_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price band in force when each order was placed."""
+    return bands.order_price_bands(tables.order_snapshots(spark, tables_dir), effective_price_bands(spark, tables_dir))

@@ -114,9 +114,13 @@ def training_column_stats(spark: SparkSession, tables_dir: str,
         for c in TRAINING_COLUMNS])).alias("s")).select("s.*")
 
 
-def standardize_by_key(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Z-score the seven columns with their key's statistics (NULL when a deviation is 0)."""
-    joined = rows.join(stats, "model_key", "inner")
+def standardize_by_key(rows: DataFrame, stats: DataFrame, few_keys: bool = False) -> DataFrame:
+    """Z-score the seven columns with their key's statistics (NULL when a deviation is 0).
+
+    With ``few_keys`` the caller knows the keys, so their one row each is broadcast and the
+    rows stay where they are.
+    """
+    joined = rows.join(F.broadcast(stats) if few_keys else stats, "model_key", "inner")
     z = [F.when(F.col(f"{c}__sd") != 0,
                 (F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__sd")).alias(c)
          for c in TRAINING_COLUMNS]
@@ -128,7 +132,7 @@ def standardized_rows(parsed: DataFrame, keys: list[str] | None = None) -> DataF
     if keys is not None:
         parsed = parsed.where(F.col("model_key").isin(*keys))
     usable = parsed.where(F.col("kind").isin("train", "test"))
-    return standardize_by_key(usable, clean_stats(parsed))
+    return standardize_by_key(usable, clean_stats(parsed), few_keys=keys is not None)
 
 
 def standardize_training(spark: SparkSession, tables_dir: str,
@@ -267,7 +271,7 @@ def train_models(spark: SparkSession, tables_dir: str, keys: list[str] | None,
     parsed = td.with_file_parts(td.loaded_rows(lines))
 
     stats = clean_stats(parsed)
-    z = standardize_by_key(parsed.where(F.col("kind").isin("train", "test")), stats)
+    z = standardize_by_key(parsed.where(F.col("kind").isin("train", "test")), stats, few_keys=keys is not None)
     train = z.where(F.col("kind") == "train").withColumn("label", F.col(LABEL))
     fitted = trn.fit_networks(train, f"{out_root}/work/{run_id}/fit", cfg)
     counts = (parsed.groupBy("model_key")

@@ -5,7 +5,7 @@ The odd tables carry NULLs, NaN, repeated rows and repeated keys.
 
 import pytest
 
-from pricewell.plans import audit, expected_sql as R, reprice, selection, train
+from pricewell.plans import audit, expected_sql as R, history, reprice, selection, train
 from pricewell.streaming import jobs as streams
 from tests.helpers import duckdb_rows, same_rows, spark_rows, tables_dir
 
@@ -20,11 +20,15 @@ CASES = {
     "promotion_progress": (selection.promotion_progress, R.PROMOTION_PROGRESS),
     "overlapping_promotions": (selection.overlapping_promotions, R.OVERLAPPING_PROMOTIONS),
     "promotion_order_uplift": (selection.promotion_order_uplift, R.PROMOTION_ORDER_UPLIFT),
+    "effective_price_bands": (selection.effective_price_bands, R.EFFECTIVE_PRICE_BANDS),
+    "order_price_bands": (selection.order_price_bands, R.ORDER_PRICE_BANDS),
+    "reprice_price_history": (history.reprice_price_history, R.REPRICE_PRICE_HISTORY),
     "features_latest": (selection.features_latest, R.FEATURES_LATEST),
     "features_averaged": (selection.features_averaged, R.FEATURES_AVERAGED),
     "score_prices": (reprice.score_prices, R.SCORE_PRICES),
     "bound_price": (reprice.bound_price, R.BOUND_PRICE),
     "reprice_recent_products": (reprice.reprice_recent_products, R.REPRICE_RECENT_PRODUCTS),
+    "reprice_within_markdown_budget": (reprice.reprice_within_markdown_budget, R.REPRICE_WITHIN_MARKDOWN_BUDGET),
     "reprice_keyed_models": (reprice.reprice_keyed_models, R.REPRICE_KEYED_MODELS),
     "keyed_model_coverage": (reprice.keyed_model_coverage, R.KEYED_MODEL_COVERAGE),
     "reprice_legacy_averaged": (reprice.reprice_legacy_averaged, R.REPRICE_LEGACY_AVERAGED),
