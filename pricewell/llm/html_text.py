@@ -9,6 +9,7 @@ never template, and menus, footers, forms and the like never are main text.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -17,26 +18,36 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ARTICLE, PLAIN, ASIDE = 2, 1, 0
+ARTICLE, MAIN, PLAIN, ASIDE = 3, 2, 1, 0
 
-#: Elements that never hold main text, and whole names in class, id or role that say the same.
+#: Elements that never hold main text, and names in class, id or role that say the same.
 ASIDE_TAGS = frozenset("aside button dialog footer form head header iframe menu nav noscript object "
                        "script select style svg template textarea".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
                         "complementary contentinfo cookie cookies disqus footer header menu nav navbar navigation "
                         "newsletter notice notices popup promo related search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget".split())
-ARTICLE_TAGS = frozenset(["article", "main"])
+#: Words that such a name may be joined with, as in "comment-list"; others change what it means.
+NAME_PARTS = frozenset("area articles bar block body box button buttons col column consent container group icons inner item "
+                       "items left link links list module outer panel posts right section slot stories thread top unit "
+                       "wrap wrapper".split())
+ARTICLE_TAGS = {"article": ARTICLE, "main": MAIN}
 #: Elements whose names say nothing about their text: they style the page, or title it.
 UNNAMED_TAGS = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Elements that start and end a block of text.
-BLOCK_TAGS = ASIDE_TAGS | ARTICLE_TAGS | frozenset(
+BLOCK_TAGS = ASIDE_TAGS | ARTICLE_TAGS.keys() | frozenset(
     "address blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html li ol p pre section summary table tbody td tfoot th thead title tr ul".split())
 #: Blocks whose end tag is often left out; nothing depends on where they end.
 OPEN_ENDED = frozenset("caption dd dt hr li p tbody td tfoot th thead tr".split())
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role says that an element is no main text."""
+    parts = [p for p in re.split(r"[-_]+", name) if p and not p.isdigit()]
+    return not ASIDE_NAMES.isdisjoint(parts) and all(p in ASIDE_NAMES or p in NAME_PARTS for p in parts)
+
+
 class Blocks(HTMLParser):
     """Collects the text blocks of a page and the kind of place that each stands in.
 
@@ -82,12 +93,12 @@ class Blocks(HTMLParser):
         kind, within = self._place()
         if tag in ARTICLE_TAGS:
             self._around_article.update(within)
-        if kind == ASIDE or (tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE)):
+        if kind == ASIDE or (tag in ASIDE_TAGS and not (tag == "header" and kind >= MAIN)):
             kind = ASIDE
-        elif tag in ARTICLE_TAGS:
-            kind = ARTICLE
+        else:
+            kind = max(kind, ARTICLE_TAGS.get(tag, PLAIN))
         names = {w for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()}
-        if tag not in UNNAMED_TAGS and names & ASIDE_NAMES:
+        if tag not in UNNAMED_TAGS and any(map(names_aside, names)):
             within = (*within, self._named)
             self._named += 1
         self._open.append((tag, kind, within))
@@ -104,6 +115,13 @@ class Blocks(HTMLParser):
                 del self._open[i:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...`` of any kind; kinds that are not HTML are comments to browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self._open or self._open[-1][0] not in ("script", "style"):
             self._text.append(data)
@@ -142,8 +160,9 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[str], kinds: list[int], neighbour: list[str] | None) -> tuple[str, int]:
     """The page's own text, and how many of its lines the neighbour shares."""
     shared = common_lines(lines, neighbour) if neighbour is not None else set()
-    if ARTICLE in kinds:
-        own = [line for line, kind in zip(lines, kinds, strict=True) if kind == ARTICLE]
+    place = max(kinds, default=PLAIN)
+    if place >= MAIN:  # an article within the main element, rather than all of that
+        own = [line for line, kind in zip(lines, kinds, strict=True) if kind == place]
     else:
         own = [line for i, (line, kind) in enumerate(zip(lines, kinds, strict=True)) if kind == PLAIN and i not in shared]
     return "\n\n".join(own), len(shared)

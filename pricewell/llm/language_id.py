@@ -140,10 +140,11 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", families: dict[
     labelled text, every prediction is ``und``.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # of distinct texts: many copies of one must not thin out the others
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return LanguageIdentifier(None, {})
-    share = F.create_map(*(F.lit(v) for name, n in sizes.items() for v in (name, sample / len(sizes) / n)))[F.col("lang")]
+    share = F.create_map(*(F.lit(v) for name, n in sizes.items() for v in (name, sample / len(sizes) / max(n, 1))))[F.col("lang")]
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53) < share
 
     @F.pandas_udf("binary")

@@ -275,6 +275,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark, documents):
     assert language_id.fit(documents([(1, "text", None)])).predict(["text"])[0] == ["und"]
 
 
+def test_copies_of_one_text_do_not_hide_its_language(spark, documents):
+    french = [f"le chat numéro {i} dort près de la fenêtre et rêve de poissons dans la rivière" for i in range(60)]
+    english = [f"the cat number {i} sleeps by the window and dreams of fish in the river" for i in range(60)]
+    rows = [*((t, "fr") for t in [*french, *french[:1] * 6000]), *((t, "en") for t in english)]
+    docs = documents([(i, text, lang) for i, (text, lang) in enumerate(rows)])
+    model = language_id.fit(docs, sample=200)
+    assert model.predict(["une souris mange du fromage sous la table", "a mouse eats the cheese under that table"])[0] == ["fr", "en"]
+
+
 def test_emoji_are_no_letters():
     assert language_id.letter_features(["😀 🎉", "😀 a", "𐐀", "12"])[1].tolist() == [False, True, True, False]
 
@@ -303,6 +312,20 @@ def test_names_hide_neither_articles_nor_headings():
     assert kept("<div class='widget'><p>one</p><div><main>two</main></div><nav>three</nav><div id='menu'>four</div></div>") == ["one", "two"]
 
 
+def test_broken_declarations_do_not_stop_a_page():
+    for markup in ("<![foo[bar]]>", "<![ x", "<![if IE]>", "<![CDATA[x]]>", "<!x", "<![", "<!-", "</", "<?x"):
+        for html in (f"<article><p>one</p>{markup}<p>two</p></article>", f"<article><p>one</p>{markup}"):
+            assert html_text.Blocks(html).lines[0] == "one"
+
+
+def test_compound_names_and_inner_articles():
+    html = ("<main><p>Home &gt; News</p><article><p>text</p><div class='comment-list'>c</div><ul class='related-posts'><li>r</ul>"
+            "<div id='cookie_notice'>k</div><div class='ad-slot-3'>a</div><div class='content-no-ads'><p>more</p></div></article>"
+            "<p>Read next</p></main>")
+    found = html_text.Blocks(html)
+    assert html_text.main_text(found.lines, found.kinds, None)[0] == "text\n\nmore"
+
+
 def test_neighbours_share_their_template():
     pages = [("h", [*"ab", str(i // 2), "z"], [1] * 4, i) for i in range(6)] + [("k", ["a"], [1], 9)]
     assert [(p, text) for p, text, _ in html_text.differenced(iter(pages))] == [(i, str(i // 2)) for i in range(6)] + [(9, "a")]
