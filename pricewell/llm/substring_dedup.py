@@ -120,6 +120,7 @@ def repeated_passages(docs: DataFrame, passage: int, prefix: int, group_pieces:
                     whole, check = (window_hashes(h, passage).view(np.int64).tolist() for h in (hashes, mixed(hashes + np.uint64(1))))
                 for r in runs:
                     if r["long"]:
+                        rows.append((None, r["first"], None, r["last"], None))
                         rows += [(None, s, None, whole[s], check[s]) for s in range(r["first"], r["last"] + 1)]
                     else:
                         rows.append((r["prefix"], r["first"], b" ".join(words[r["first"]:r["last"] + passage]), None, None))
@@ -142,9 +143,10 @@ def repeated_passages(docs: DataFrame, passage: int, prefix: int, group_pieces:
 
     short = (suffixes.where("words is not null").groupBy(F.pmod("prefix", F.lit(groups)).alias("group"))
              .applyInPandas(_subtrees(passage), f"{key}, start long, end long"))
-    lengthened = (cuts.join(often.where(long), "prefix")
-                  .select("id", "text_hash", F.col("first").alias("start"), (F.col("last") + 1).alias("end")))
-    once = (suffixes.where("words is null").groupBy("whole", "check")
+    # a lengthened prefix's range comes without a check, its passages follow one by one
+    lengthened = (suffixes.where("words is null and check is null")
+                  .select("id", "text_hash", F.col("first").alias("start"), (F.col("whole") + 1).alias("end")))
+    once = (suffixes.where("check is not null").groupBy("whole", "check")
             .agg(F.count(F.lit(1)).alias("n"), *(F.min(c).alias(c) for c in ("id", "text_hash", "first"))).where("n = 1")
             .select("id", "text_hash", F.col("first").alias("start"), (F.col("first") + 1).alias("end")))
     return short.union(lengthened).withColumn("once", F.lit(False)).union(once.withColumn("once", F.lit(True)))
