@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pricewell.plans import audit, generate, reprice, train
+from pricewell.plans import audit, generate, history, reprice, train
 from pricewell.session import build_session
 
 JOBS = {
@@ -23,6 +23,8 @@ JOBS = {
     "reprice_vendor_products": reprice.reprice_vendor_products,
     "reprice_keyed_models": reprice.reprice_keyed_models,
     "reprice_with_cost_floor": reprice.reprice_with_cost_floor,
+    "reprice_within_markdown_budget": reprice.reprice_within_markdown_budget,
+    "reprice_price_history": history.reprice_price_history,
     "reprice_legacy_averaged": reprice.reprice_legacy_averaged,
     "write_price_updates": reprice.write_price_updates,
     "export_price_json": reprice.export_price_json,
