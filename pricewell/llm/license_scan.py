@@ -1,11 +1,12 @@
 """License statements in texts, by an exact set-similarity join with templates.
 
-Every line is a set of words, and so are the words around every line break, as far as a
-statement that is wrapped there can reach. Templates are sets of words too. Words are put
-in one global order, rarest in the corpus first. A line that holds enough of a template must hold one
-of its first few words in that order, so only such lines are candidates; their size and
-the position of the first common word then bound the overlap, and what is left is
-counted exactly. No line that meets the threshold is missed.
+The blocks of a text are all its runs of words that are at most half as long again as a
+template, whatever its line breaks. Blocks and templates are compared as sets of words, in
+one global order, rarest in the corpus first. A block that holds enough of a template must
+hold one of the template's first few words in that order, so only blocks around such words
+are candidates; the number of template words near it, and of those that come later in the
+order, then bound the overlap, and what is left is counted exactly. No block that meets the
+threshold is missed, and words scattered over a text are no statement.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,54 +33,75 @@ PHRASES = {
 
 #: Usual wordings of license statements, by label.
 TEMPLATES = [
+    ("agpl", "GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission"),
+    ("bsl-1.0", "Boost Software License, Version 1.0"),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
+    ("cc0-1.0", "CC0 1.0 Universal"),
+    ("epl", "Eclipse Public License"),
     ("gpl-2.0", "Licensed under the GNU General Public License, version 2"),
     ("gpl-3.0", "Licensed under the GNU General Public License, version 3"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"),
 ]
 
 
+def block_length(n_words: int) -> int:
+    """The most words that a block may have beside a template of ``n_words``."""
+    return n_words + n_words // 2
+
+
 class TemplateIndex:
     """Templates as word sets in the global order, indexed by the words of their prefixes."""
 
     def __init__(self, templates: list[tuple[str, str]], threshold: float, frequency: dict[bytes, int]):
-        sets = [(label, frozenset(alphanumeric_words(text))) for label, text in templates]
-        words = sorted(set().union(*(s for _, s in sets)), key=lambda w: (frequency.get(w, 0), w))
-        self.longest = max((len(alphanumeric_words(text)) for _, text in templates), default=0)
-        self.place = {w: i for i, w in enumerate(words)}
-        self.vocabulary = frozenset(words)
         self.templates, self.prefixes = [], {}
-        for label, found in sets:
-            ordered = sorted(found, key=self.place.__getitem__)
+        for number, (label, text) in enumerate(templates):
+            words = alphanumeric_words(text)
+            ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(threshold * len(ordered) - 1e-9)
             for i, word in enumerate(ordered[:len(ordered) - needed + 1]):
-                self.prefixes.setdefault(word, []).append((len(self.templates), i))
-            self.templates.append((label, found, needed))
-        self.first_words = frozenset(self.prefixes)
-
-    def matches(self, line: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Labels and containment of the templates that the line's words hold."""
-        if self.first_words.isdisjoint(line):
-            return
-        words = sorted(self.vocabulary.intersection(line), key=self.place.__getitem__)
-        seen = set()
-        for j, word in enumerate(words):
-            for number, i in self.prefixes.get(word, ()):
-                label, template, needed = self.templates[number]
-                if number in seen or len(words) < needed:
-                    continue
-                seen.add(number)  # the first common word: all others come later in both
-                if 1 + min(len(template) - i, len(words) - j) - 1 >= needed:
-                    overlap = len(template.intersection(words))
+                self.prefixes.setdefault(word, []).append((number, frozenset(ordered[i:])))
+            self.templates.append((label, len(ordered), needed, block_length(len(words))))
+
+    def matches(self, words: list[bytes]) -> dict[str, float]:
+        """Labels of the templates that some block holds, with the largest share held."""
+        found: dict[str, float] = {}
+        rare = self.prefixes.keys() & set(words)
+        for at, word in enumerate(words) if rare else ():
+            if word not in rare:
+                continue
+            for number, rest in self.prefixes[word]:
+                label, size, needed, length = self.templates[number]
+                # this is a block's first common word, so all others are in the rest of the order
+                near = words[max(0, at - length + 1):at + length]
+                if len(rest.intersection(near)) >= needed:
+                    overlap = most_in_a_block(near, rest, length)
                     if overlap >= needed:
-                        yield label, overlap / len(template)
+                        found[label] = max(found.get(label, 0.0), overlap / size)
+        return found
+
+
+def most_in_a_block(words: list[bytes], wanted: frozenset[bytes], length: int) -> int:
+    """The most different wanted words that stand within ``length`` consecutive words."""
+    last: dict[bytes, int] = {}
+    most = 0
+    for at, word in enumerate(words):
+        if word in wanted:
+            last[word] = at
+            most = max(most, sum(at - seen < length for seen in last.values()))
+    return most
 
 
 def word_frequencies(docs: DataFrame, text: str, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
@@ -103,9 +124,8 @@ def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] =
 
     ``n_words``; ``n_phrases`` (places where a phrase's words stand together) and the
     word positions ``first_word`` and ``last_word`` of the first and last of them;
-    ``phrase_labels``; ``template_labels`` of the templates of which some line, or some
-    words across line breaks, hold at least the share ``threshold``; ``score``, the largest such share. Words
-    are runs of ASCII letters and digits, A-Z lower-cased, and characters beyond ASCII.
+    ``phrase_labels``; ``template_labels`` of the templates of which some block holds at
+    least the share ``threshold``; ``score``, the largest such share. Words are runs of ASCII letters and digits, A-Z lower-cased, and characters beyond ASCII.
 
     ``docs`` supplies the word frequencies, counted over all texts. NULL and empty texts
     have no words, labels or positions, and score 0. Repeated rows are scanned alike.
@@ -131,22 +151,12 @@ def scan(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]] =
     def scanned(batch: pd.Series) -> pd.DataFrame:
         rows = []
         for t in batch:
-            words, labels, score = [], set(), 0.0
-            lines = [in_line for x in (t or "").split("\n") if (in_line := alphanumeric_words(x))]
-            breaks = []
-            for in_line in lines:
-                words += in_line
-                breaks.append(len(words))
-            reach = index.longest - 1
-            wrapped = (words[max(0, at - reach):at + reach] for at in breaks[:-1])
-            for block in chain(lines, wrapped):
-                for label, share in index.matches(block):
-                    labels.add(label)
-                    score = max(score, share)
+            words = alphanumeric_words(t)
+            shares = index.matches(words)
             found = list(places(words))
             at = [p for p, _ in found]
             rows.append((len(words), len(found), min(at, default=None), max(at, default=None),
-                         sorted({label for _, label in found}), sorted(labels), score))
+                         sorted({label for _, label in found}), sorted(shares), max(shares.values(), default=0.0)))
         out = pd.DataFrame(rows, columns=["n_words", "n_phrases", "first_word", "last_word",
                                           "phrase_labels", "template_labels", "score"])
         return out.astype({"first_word": "Int64", "last_word": "Int64"})

@@ -232,18 +232,21 @@ def test_poisson_inversion_equals_the_distribution(spark):
 
 # --- licenses
 
-def test_license_join_equals_comparing_every_line(documents):
+def test_license_join_equals_comparing_every_block(documents):
     r = random.Random(3)
     words = sorted({w for _, t in license_scan.TEMPLATES for w in WORD.findall(t.lower())}) + ["other"]
     texts = [t for _, t in license_scan.TEMPLATES] + [" ".join(r.choices(words, k=30)) for _ in range(200)]
     texts += ["MIT\nlicense, apache license. CC-BY cc by", None, "", "GNU General Public License"]
     docs = documents(list(enumerate(texts)))
-    sets = [(label, set(WORD.findall(t.lower()))) for label, t in license_scan.TEMPLATES]
+    templates = [(label, WORD.findall(t.lower())) for label, t in license_scan.TEMPLATES]
     for row in docs.select("doc_id", license_scan.scan(docs, threshold=0.7).alias("s")).select("doc_id", "s.*").collect():
-        text = (texts[row.doc_id] or "").lower()
-        lines = [set(WORD.findall(x)) for x in text.split("\n")]
-        assert row.template_labels == sorted({n for n, t in sets if any(len(t & x) >= 0.7 * len(t) - 1e-9 for x in lines)})
-        found = WORD.findall(text)
+        found, shares = WORD.findall((texts[row.doc_id] or "").lower()), {}
+        for label, t in templates:
+            blocks = (found[i:i + license_scan.block_length(len(t))] for i in range(len(found)))
+            best = max((len(set(t).intersection(b)) / len(set(t)) for b in blocks), default=0)
+            if best >= 0.7 - 1e-9:
+                shares[label] = max(best, shares.get(label, 0))
+        assert row.template_labels == sorted(shares) and row.score == pytest.approx(max(shares.values(), default=0))
         at = [i for i in range(len(found)) for p in license_scan.PHRASES if found[i:i + len(p.split())] == p.split()]
         assert (row.n_phrases, row.first_word, row.last_word) == (len(at), min(at, default=None), max(at, default=None))
 
@@ -259,6 +262,13 @@ def test_wrapped_license_notices_are_found(documents):
     assert {r.lang: r.labels for r in found} == {label: [label] for label in notices}
 
 
+def test_scattered_words_are_no_license(documents):
+    far = " word" * 100
+    docs = documents([(1, far.join(["released", "under", "the", "MIT", "license"])), (2, "released under the well-known MIT license" + far)])
+    found = dict(docs.select("doc_id", license_scan.scan(docs)["template_labels"]).collect())
+    assert found == {1: [], 2: ["mit"]}
+
+
 # --- language
 
 def test_languages_are_told_apart_on_unseen_texts(spark, documents):
