@@ -7,13 +7,14 @@ is put together again.
 
 from __future__ import annotations
 
+import datetime as dt
 import heapq
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewell.functions.scalars import from_micros, nan_to_null, to_micros
+from pricewell.functions.scalars import bound_to_band, from_micros, nan_to_null, to_micros
 from pricewell.operators.promotions import DAY_MICROS
 
 NO_CAP, NO_FLOOR = float("inf"), float("-inf")
@@ -125,3 +126,40 @@ def order_price_bands(orders: DataFrame, bands: DataFrame) -> DataFrame:
     return (merged.select("order_id", "product_id", F.col("at").alias("order_time"), "band").union(untimed)
             .select("order_id", "product_id", "order_time", F.col("band.valid_from").alias("band_from"),
                     "band.highest_price", "band.lowest_price"))
+
+
+def price_moments(prices: DataFrame, bands: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every moment from ``now`` on at which a product's price may change, with its price from then on.
+
+    ``prices`` has each product's ``unbounded`` price. A band that begins when another
+    ends takes its place.
+    """
+    start = to_micros(F.lit(now).cast("timestamp_ntz"))
+    free = bound_to_band("unbounded", F.lit(None), F.lit(None))
+    ahead = bands.where(F.col("valid_to") >= F.lit(now).cast("timestamp_ntz")).join(prices, "product_id")
+    begins = ahead.select("product_id", F.greatest(to_micros("valid_from"), start).alias("at"), F.lit(1).alias("banded"),
+                          bound_to_band("unbounded", "highest_price", "lowest_price").alias("price"))
+    ends = ahead.select("product_id", to_micros("valid_to") + 1, F.lit(0), free)
+    first = prices.select("product_id", start, F.lit(0), free)
+    return begins.union(ends).union(first).groupBy("product_id", "at").agg(F.max_by("price", "banded").alias("price"))
+
+
+def steady_prices(moments: DataFrame, cell_days: int = 28) -> DataFrame:
+    """Each product's longest periods with one price, without gaps; the last has no end.
+
+    Moments are compared with their neighbours within a cell of time. Only one row per cell
+    tells the next what went before, so a product with many promotions is spread out.
+    """
+    cells = moments.withColumn("cell", F.floor(F.col("at") / (cell_days * DAY_MICROS)))
+    inside = Window.partitionBy("product_id", "cell").orderBy("at")
+    across = Window.partitionBy("product_id").orderBy("cell")
+    earlier = (cells.groupBy("product_id", "cell").agg(F.max_by("price", "at").alias("last"))
+               .select("product_id", "cell", F.lag("last").over(across).alias("earlier")))
+    before = F.coalesce(F.lag("price").over(inside), F.col("earlier"))
+    changes = (cells.join(earlier, ["product_id", "cell"]).withColumn("before", before)
+               .where("before is null or before != price").select("product_id", "cell", "at", "price"))
+    later = (changes.groupBy("product_id", "cell").agg(F.min("at").alias("first"))
+             .select("product_id", "cell", F.lead("first").over(across).alias("later")))
+    until = F.coalesce(F.lead("at").over(inside), F.col("later"))
+    return (changes.join(later, ["product_id", "cell"]).withColumn("until", until)
+            .select("product_id", from_micros("at").alias("valid_from"), from_micros(F.col("until") - 1).alias("valid_to"), "price"))

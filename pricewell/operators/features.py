@@ -68,13 +68,8 @@ def features_latest(products: DataFrame, latest: DataFrame, promotions: DataFram
             .select(*FEATURE_ROW_COLUMNS))
 
 
-def features_for_latest(products: DataFrame, latest: DataFrame, promotions: DataFrame) -> DataFrame:
-    """:func:`features_latest` when the candidates are every product in ``latest``.
-
-    The candidate set is the latest-order table itself, so no id set is derived and
-    semi-joined: catalogue rows are inner-joined to the latest orders (which also drops
-    candidates missing from the catalogue) and then left-joined to the promotions.
-    """
+def inputs_for_latest(products: DataFrame, latest: DataFrame) -> DataFrame:
+    """The six model inputs of each latest order whose product is in the catalogue."""
     catalogue = products.select("product_id", "initial_price",
                                 F.col("cost_price").alias("product_cost"))
     orders = latest.select("product_id", "order_id",
@@ -82,8 +77,18 @@ def features_for_latest(products: DataFrame, latest: DataFrame, promotions: Data
                            scale_rating("product_score").alias("product_score"),
                            scale_rating(plain_decimal("vendor_score")).alias("shop_score"),
                            F.col("effect_time_left").alias("active_time_left"))
+    return catalogue.join(orders, "product_id", "inner").select("product_id", "order_id", *FEATURES)
+
+
+def features_for_latest(products: DataFrame, latest: DataFrame, promotions: DataFrame) -> DataFrame:
+    """:func:`features_latest` when the candidates are every product in ``latest``.
+
+    The candidate set is the latest-order table itself, so no id set is derived and
+    semi-joined: catalogue rows are inner-joined to the latest orders (which also drops
+    candidates missing from the catalogue) and then left-joined to the promotions.
+    """
     bands = promotions.select("promotion_id", "product_id", "highest_price", "lowest_price")
-    return (catalogue.join(orders, "product_id", "inner")
+    return (inputs_for_latest(products, latest)
             .join(bands, "product_id", "left")
             .withColumn("target_price", F.lit(0.0))
             .select(*FEATURE_ROW_COLUMNS))

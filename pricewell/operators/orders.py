@@ -85,6 +85,29 @@ def latest_orders_by_run(orders: DataFrame, first_run: dt.datetime, interval: dt
             .select(*ORDER_COLUMNS, "from_run", "to_run"))
 
 
+def idle_since(arrivals: DataFrame, idle: dt.timedelta, begin: int, end: int) -> DataFrame:
+    """Products without a new order for ``idle`` by a moment from ``begin`` to before ``end``.
+
+    ``arrivals`` has product_id and, in microseconds, order_at and arrived_at. Returns
+    product_id, order_at of the last order and due_at, the moment at which the wait was
+    over: no later order had arrived by then. Orders are compared within their day first;
+    one row per day then speaks for all later ones, so a hot product is spread out.
+    """
+    wait, never = F.lit(int(idle / dt.timedelta(microseconds=1))), F.lit(2**63 - 1)
+    dated = arrivals.withColumn("day", F.floor(F.col("order_at") / 86_400_000_000))
+    later_today = Window.partitionBy("product_id", "day").orderBy(F.desc("order_at")).rowsBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy("product_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (dated.groupBy("product_id", "day").agg(F.min("arrived_at").alias("first"))
+            .select("product_id", "day", F.coalesce(F.min("first").over(later_days), never).alias("later")))
+    last_today = (dated.groupBy("product_id", "day", "order_at").agg(F.min("arrived_at").alias("arrived_at"))
+                  .withColumn("next", F.coalesce(F.min("arrived_at").over(later_today), never))
+                  .withColumn("due_at", F.col("order_at") + wait)
+                  .where((F.col("next") > F.col("due_at")) & (F.col("arrived_at") <= F.col("due_at"))
+                         & (F.col("due_at") >= begin) & (F.col("due_at") < end)))
+    return (last_today.join(days, ["product_id", "day"]).where("later > due_at")
+            .select("product_id", "order_at", "due_at"))
+
+
 def top_recent_products(latest: DataFrame, n: int = 1000) -> DataFrame:
     """Products of the first ``n`` latest-order rows, newest first, ids ascending.
 

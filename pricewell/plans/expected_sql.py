@@ -486,3 +486,25 @@ limits AS (SELECT user_id, max((budget - shallower) / deeper) AS markdown_limit
 SELECT product_id, p.user_id, old_price, CASE WHEN counted THEN markdown_limit END AS markdown_limit,
        CASE WHEN counted AND old_price - new_price > markdown_limit * old_price THEN old_price * (1 - markdown_limit) ELSE new_price END AS new_price
 FROM priced p LEFT JOIN limits l ON p.user_id = l.user_id"""
+
+PRICE_SCHEDULE = f"""{_priced('cand AS (SELECT DISTINCT product_id FROM latest)', src='arrived').replace(
+    'WITH ', f'WITH arrived AS (SELECT * FROM order_snapshots WHERE ingested_at <= {AS_OF}),', 1)},
+predicted AS (SELECT product_id, min(clamped) AS p FROM clamped WHERE clamped IS NOT NULL GROUP BY product_id),
+bands AS ({EFFECTIVE_PRICE_BANDS}),
+moments AS (SELECT product_id, {AS_OF} AS t FROM predicted
+            UNION SELECT product_id, valid_from FROM bands WHERE valid_from > {AS_OF}
+            UNION SELECT product_id, valid_to + INTERVAL 1 MICROSECOND FROM bands WHERE valid_to >= {AS_OF}),
+planned AS (SELECT m.product_id, t, CASE WHEN p > highest_price THEN highest_price WHEN p < lowest_price THEN lowest_price
+                                         ELSE round_even(p, 0) END AS price
+            FROM moments m JOIN predicted USING (product_id)
+            LEFT JOIN bands b ON b.product_id = m.product_id AND t BETWEEN valid_from AND valid_to),
+changes AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY t) AS earlier FROM planned)
+SELECT product_id, t AS valid_from, lead(t) OVER (PARTITION BY product_id ORDER BY t) - INTERVAL 1 MICROSECOND AS valid_to, price
+FROM changes WHERE earlier IS DISTINCT FROM price"""
+
+STREAM_IDLE_PRODUCT_ALERTS = """
+WITH sold AS (SELECT DISTINCT product_id, order_time AS t, order_time + INTERVAL 30 DAY AS due FROM order_snapshots WHERE order_time IS NOT NULL),
+known AS (SELECT DISTINCT product_id, ingested_at, max(order_time) OVER (PARTITION BY product_id ORDER BY ingested_at) AS latest FROM order_snapshots)
+SELECT s.product_id, t AS last_order_time, due AS alert_time
+FROM sold s ASOF JOIN known k ON s.product_id = k.product_id AND due >= ingested_at
+WHERE latest = t AND due <= (SELECT max(ingested_at) FROM order_snapshots)"""

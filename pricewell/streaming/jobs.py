@@ -17,11 +17,13 @@ so hot products are reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewell.functions.scalars import to_micros
+from pricewell.functions.scalars import from_micros, to_micros
 from pricewell.operators import audits
 from pricewell.operators import features as feat
 from pricewell.operators import model as mdl
@@ -247,3 +249,59 @@ def stream_validate_orders(spark: SparkSession, tables_dir: str, source_dir: str
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+ARRIVAL_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("product_id", "order_at", "arrived_at")])
+CLOCK_SCHEMA = T.StructType([T.StructField("now", T.LongType())])
+ALERT_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("product_id", "order_at", "due_at")])
+BEFORE_ALL = -2**62
+
+
+def _newest_arrival(rows: DataFrame) -> DataFrame:
+    """Each product's latest order and when it first arrived."""
+    newest = F.max(F.struct("order_at", (-F.col("arrived_at")).alias("early"))).alias("newest")
+    return (rows.groupBy("product_id").agg(newest)
+            .select("product_id", "newest.order_at", (-F.col("newest.early")).alias("arrived_at")))
+
+
+def _clock(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.coalesce(F.max("now"), F.lit(BEFORE_ALL)).alias("now"))
+
+
+def stream_idle_product_alerts(spark: SparkSession, tables_dir: str, source_dir: str | None = None,
+                               out_root: str | None = None, idle: dt.timedelta = dt.timedelta(days=30),
+                               file_glob: str | None = ORDER_FILES, max_files_per_trigger: int | None = None,
+                               compact_every: int = 10) -> DataFrame:
+    """Alert when a product has had no new order for ``idle``, each time it happens.
+
+    Arrival times are the clock, and files must land in their order. Every batch raises the
+    alerts that fell due since the batch before, of products without a row in it too, and
+    writes them under its batch id. Only each product's latest order is kept as state: an
+    earlier one can't fall due any more. An alert due at the very last arrival is returned,
+    but only written once the clock moves on, because more rows of that moment may follow.
+    """
+    source_dir = source_dir or tables_dir
+    out_root = out_root or job_dir(spark, "stream_idle_products", source_dir, idle)
+    latest = Changelog(spark, f"{out_root}/latest", ARRIVAL_SCHEMA, _newest_arrival, compact_every)
+    clock = Changelog(spark, f"{out_root}/clock", CLOCK_SCHEMA, _clock, compact_every)
+    alerts_root = f"{out_root}/alerts"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select("product_id", to_micros("order_time").alias("order_at"), to_micros("ingested_at").alias("arrived_at"))
+        before = clock.read(upto=batch_id - 1)
+        clock.append(before.union(arrived.select("arrived_at")).agg(F.max("now").alias("now")), batch_id)
+        begin, end = before.first()["now"], clock.read(upto=batch_id).first()["now"]
+        orders = arrived.where("order_at is not null")
+        due = ords.idle_since(latest.read(upto=batch_id - 1).union(orders), idle, begin, end)
+        snapshots.write_snapshot(due, alerts_root, _version(batch_id))
+        latest.append(_newest_arrival(orders), batch_id)
+
+    stream = order_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.option("checkpointLocation", f"{out_root}/checkpoint")
+                        .foreachBatch(per_batch))
+    now = clock.read().first()["now"]
+    alerts = ords.idle_since(latest.read(), idle, now, now + 1)
+    folders = [snapshots.version_folder(spark, alerts_root, v) for v in snapshots.committed_versions(spark, alerts_root)]
+    if folders:
+        alerts = alerts.union(spark.read.schema(ALERT_SCHEMA).parquet(*folders))
+    return alerts.select("product_id", from_micros("order_at").alias("last_order_time"), from_micros("due_at").alias("alert_time"))

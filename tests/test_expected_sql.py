@@ -5,7 +5,7 @@ The odd tables carry NULLs, NaN, repeated rows and repeated keys.
 
 import pytest
 
-from pricewell.plans import audit, expected_sql as R, history, reprice, selection, train
+from pricewell.plans import audit, expected_sql as R, history, outlook, reprice, selection, train
 from pricewell.streaming import jobs as streams
 from tests.helpers import duckdb_rows, same_rows, spark_rows, tables_dir
 
@@ -23,6 +23,7 @@ CASES = {
     "effective_price_bands": (selection.effective_price_bands, R.EFFECTIVE_PRICE_BANDS),
     "order_price_bands": (selection.order_price_bands, R.ORDER_PRICE_BANDS),
     "reprice_price_history": (history.reprice_price_history, R.REPRICE_PRICE_HISTORY),
+    "price_schedule": (outlook.price_schedule, R.PRICE_SCHEDULE),
     "features_latest": (selection.features_latest, R.FEATURES_LATEST),
     "features_averaged": (selection.features_averaged, R.FEATURES_AVERAGED),
     "score_prices": (reprice.score_prices, R.SCORE_PRICES),
@@ -46,6 +47,7 @@ CASES = {
     "ordered_batches": (train.ordered_batches, R.ORDERED_BATCHES),
     "evaluate_keyed_models": (train.evaluate_keyed_models, R.EVALUATE_KEYED_MODELS),
     "stream_reprice_new_orders": (streams.stream_reprice_new_orders, R.STREAM_REPRICE_NEW_ORDERS),
+    "stream_idle_product_alerts": (streams.stream_idle_product_alerts, R.STREAM_IDLE_PRODUCT_ALERTS),
 }
 
 
