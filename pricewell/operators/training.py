@@ -173,7 +173,7 @@ def assign_shards(rows: DataFrame, shard_rows: int, seed: int) -> DataFrame:
             .drop("_shards"))
 
 
-def _round_fn(cfg: TrainConfig, steps: int, round_no: int):
+def _round_fn(cfg: TrainConfig, steps: int, round_no: int, by_key: dict[str, TrainConfig]):
     def run(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
         if state.empty or rows.empty:
             return pd.DataFrame(columns=[f.name for f in STATE_SCHEMA.fields])
@@ -184,7 +184,7 @@ def _round_fn(cfg: TrainConfig, steps: int, round_no: int):
         flat = np.array(state["params"].iloc[0], dtype=float)
         accum = np.array(state["accum"].iloc[0], dtype=float)
         rng = np.random.default_rng(key_seed(cfg.seed, key, round_no, shard))
-        local_steps(flat, accum, x, y, steps, cfg, rng)
+        local_steps(flat, accum, x, y, steps, by_key.get(key, cfg), rng)
         return pd.DataFrame({"model_key": [key], "shard": [shard], "n_rows": [len(y)],
                              "params": [flat.tolist()], "accum": [accum.tolist()]})
     return run
@@ -218,12 +218,14 @@ def _ship_kernel() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig()) -> DataFrame:
+def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(),
+                 by_key: dict[str, TrainConfig] | None = None) -> DataFrame:
     """Train one network per ``model_key`` over standardized rows.
 
     ``rows`` holds model_key, file_name, line_no, the six standardized inputs and the
     standardized ``label``. Returns one row per key: model_key, n_rows and the flat
-    parameter vector ``params``.
+    parameter vector ``params``. ``by_key`` gives some keys their own learning rate, L1
+    strength and batch size.
     """
     spark = rows.sparkSession
     _ship_kernel()
@@ -241,18 +243,19 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     state = spark.read.schema(STATE_SCHEMA).parquet(write_table(init, f"{work_dir}/state/init"))
     per_round = [cfg.steps // cfg.rounds + (1 if r < cfg.steps % cfg.rounds else 0) for r in range(cfg.rounds)]
     for round_no, steps in enumerate(per_round):
-        path = write_table(next_state(sharded, layout, state, cfg, steps, round_no), f"{work_dir}/state/round={round_no}")
+        path = write_table(next_state(sharded, layout, state, cfg, steps, round_no, by_key), f"{work_dir}/state/round={round_no}")
         state = spark.read.schema(STATE_SCHEMA).parquet(path)
     sharded.unpersist()
     return state.select("model_key", "n_rows", "params")
 
 
-def next_state(sharded: DataFrame, layout: DataFrame, state: DataFrame, cfg: TrainConfig, steps: int, round_no: int) -> DataFrame:
+def next_state(sharded: DataFrame, layout: DataFrame, state: DataFrame, cfg: TrainConfig, steps: int, round_no: int,
+               by_key: dict[str, TrainConfig] | None = None) -> DataFrame:
     """One round: every shard takes ``steps`` steps from its key's parameters, then they are averaged."""
     spread = layout.join(state.drop("shard"), "model_key")
     shard_state = (sharded.groupBy("model_key", "shard")
                    .cogroup(spread.groupBy("model_key", "shard"))
-                   .applyInPandas(_round_fn(cfg, steps, round_no), STATE_SCHEMA))
+                   .applyInPandas(_round_fn(cfg, steps, round_no, by_key or {}), STATE_SCHEMA))
     # in two steps, so that no group holds the parameters of more than about a thousand shards
     return (shard_state.groupBy("model_key", F.floor(F.col("shard") / AVERAGED_SHARDS))
             .applyInPandas(_average, STATE_SCHEMA)

@@ -166,7 +166,7 @@ def current_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_key", "version", "saved_at", "test_mse")
 
 
-def _layers_column(params: str = "params") -> F.Column:
+def layers_column(params: str = "params") -> F.Column:
     """Flat parameters as the registry's layers (weights[i][j] joins input i to unit j)."""
     layers, at = [], 1
     for a, b in zip(trn.LAYER_SIZES[:-1], trn.LAYER_SIZES[1:]):
@@ -189,7 +189,7 @@ def model_rows(fitted: DataFrame, stats: DataFrame, versions: DataFrame,
                     .alias("feature_std"),
                     F.col(f"{LABEL}__mean").alias("label_mean"),
                     F.col(f"{LABEL}__sd").alias("label_std"),
-                    _layers_column().alias("layers")))
+                    layers_column().alias("layers")))
 
 
 def keyed_test_error(raw_test: DataFrame, models: DataFrame) -> DataFrame:
@@ -300,7 +300,8 @@ def _not_finite(x: Column) -> Column:
     return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
 
 
-def training_run_id(spark: SparkSession, tables_dir: str, what: str, cfg: trn.TrainConfig) -> str:
+def training_run_id(spark: SparkSession, tables_dir: str, what: str,
+                    cfg: trn.TrainConfig | list[trn.TrainConfig]) -> str:
     """Names a run by its settings and the training files' names, sizes and times.
 
     A restarted run thus finds its own work, and changed files make a new run.
