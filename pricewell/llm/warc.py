@@ -77,9 +77,14 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                        options={"compression": "gzip", "lineSep": "\r\n\r\n"})
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark names it in the form that Arrow knows."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^(?:file:)?/+", "file:///", path))
+
+
 def located(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark names it, and the path within."""
-    return fs.FileSystem.from_uri(re.sub(r"^(?:file:)?/+", "file:///", path))
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def read_record(stream: IO[bytes]) -> tuple[dict[str, str], bytes, bytes] | None:
@@ -147,7 +152,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     Size and digest are those of the full payload: counted for responses, and taken from
     the header for revisits, whose ``payload`` is NULL. A response whose payload does not
-    match its digest raises an error.
+    match its digest raises an error. Every task takes equally many neighbouring records,
+    however few archives they are in and however small the index is.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, place = located(folder)
@@ -167,7 +173,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         yield pd.DataFrame(rows, columns=columns)
 
     columns = [c.split()[0] for c in RECORD.split(", ")]
-    return index.mapInPandas(run, RECORD)
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartitionByRange(tasks, "file", "offset").mapInPandas(run, RECORD)
 
 
 def page_record(fields: dict[str, str], head: bytes, block: bytes) -> tuple:

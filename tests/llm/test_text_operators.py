@@ -368,6 +368,14 @@ def test_archives_round_trip(spark, tmp_path):
                    (4, "revisit", "5", 0, None), (5, "response", None, 0, b""), *[(7, "response", None, 300_000, "x" * 300_000)] * 2]
 
 
+def test_archives_are_read_in_many_tasks_whatever_their_number(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "concat('page ', id) as html").coalesce(1)
+    index = warc.normalise_archives(spark, warc.write_archives(pages, f"{tmp_path}/whole"), f"{tmp_path}/seekable")
+    read = warc.read_archives(index, f"{tmp_path}/seekable").groupBy(F.spark_partition_id()).count().collect()
+    assert len(read) == 8 and sum(r["count"] for r in read) == 400
+    assert [warc.arrow_uri(p) for p in ("s3a://b/x", "/x", "file:/x", "hdfs://n/x")] == ["s3://b/x", "file:///x", "file:///x", "hdfs://n/x"]
+
+
 # --- odd rows and empty tables
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
