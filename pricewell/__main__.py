@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pricewell.plans import audit, generate, history, reprice, train
+from pricewell.plans import audit, generate, history, outlook, reprice, train, tune
 from pricewell.session import build_session
 
 JOBS = {
@@ -24,6 +24,9 @@ JOBS = {
     "reprice_keyed_models": reprice.reprice_keyed_models,
     "reprice_with_cost_floor": reprice.reprice_with_cost_floor,
     "reprice_within_markdown_budget": reprice.reprice_within_markdown_budget,
+    "reprice_incomplete_products": outlook.reprice_incomplete_products,
+    "price_schedule": outlook.price_schedule,
+    "explain_prices": outlook.explain_prices,
     "reprice_price_history": history.reprice_price_history,
     "reprice_legacy_averaged": reprice.reprice_legacy_averaged,
     "write_price_updates": reprice.write_price_updates,
@@ -32,6 +35,7 @@ JOBS = {
     "ingest_training_files": train.ingest_training_files,
     "train_price_model": train.train_price_model,
     "train_keyed_price_models": train.train_keyed_price_models,
+    "tune_price_model": tune.tune_price_model,
     "retrain_and_reprice": train.retrain_and_reprice,
     "generate_transactions": generate.generate_transactions,
 }
