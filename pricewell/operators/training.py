@@ -6,8 +6,10 @@ NumPy kernel run inside ``cogroup(...).applyInPandas``. Training proceeds in rou
 parameters, takes a fixed number of local mini-batch steps, and returns its
 parameters and optimizer accumulators; the key's new state is their row-weighted
 average. Shards are bounded by ``shard_rows``, so no task ever holds more than one
-shard, however large a key is. Only parameters travel between rounds, as a table in
-the shared folder, so a lost executor costs at most one round's task.
+shard, however large a key is. Their rows are packed once, in order, so that a task
+holds seven numbers a row and neither file names nor a copy to sort. Only parameters
+travel between rounds, as a table in the shared folder, so a lost executor costs at
+most one round's task.
 
 The optimizer is proximal Adagrad (learning rate 0.1, L1 strength 0.001, initial
 accumulator 0.1) on squared error summed over each batch of 128 rows, with
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -173,14 +176,38 @@ def assign_shards(rows: DataFrame, shard_rows: int, seed: int) -> DataFrame:
             .drop("_shards"))
 
 
+PACKED_SCHEMA = "model_key string, shard int, part long, numbers binary"
+
+
+def pack_shards(sharded: DataFrame, partitions: int) -> DataFrame:
+    """Each shard's inputs and labels in (file_name, line_no) order, as a few parts of plain numbers."""
+    order = ["model_key", "shard", F.asc_nulls_last("file_name"), F.asc_nulls_last("line_no")]
+    return (sharded.repartition(partitions, "model_key", "shard").sortWithinPartitions(*order)
+            .select("model_key", "shard", *FEATURES, "label").mapInPandas(_pack, PACKED_SCHEMA))
+
+
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part, rows in enumerate(batches):
+        packed = []
+        for (key, shard), group in rows.groupby(["model_key", "shard"], sort=False):
+            x = np.nan_to_num(group[FEATURES].to_numpy(dtype=float), nan=0.0)
+            packed.append((key, shard, part, np.vstack([x.T, group["label"].to_numpy(dtype=float)]).tobytes()))
+        yield pd.DataFrame(packed, columns=["model_key", "shard", "part", "numbers"])
+
+
+def _unpack_rows(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's inputs (n x 6) and labels from its parts."""
+    blocks = [np.frombuffer(b).reshape(len(FEATURES) + 1, -1) for b in parts.sort_values("part")["numbers"]]
+    columns = np.concatenate(blocks, axis=1)
+    return columns[:-1].T, columns[-1]
+
+
 def _round_fn(cfg: TrainConfig, steps: int, round_no: int, by_key: dict[str, TrainConfig]):
-    def run(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        if state.empty or rows.empty:
+    def run(parts: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        if state.empty or parts.empty:
             return pd.DataFrame(columns=[f.name for f in STATE_SCHEMA.fields])
-        rows = rows.sort_values(["file_name", "line_no"], kind="mergesort")
         key, shard = str(state["model_key"].iloc[0]), int(state["shard"].iloc[0])
-        x = np.nan_to_num(rows[FEATURES].to_numpy(dtype=float), nan=0.0)
-        y = rows["label"].to_numpy(dtype=float)
+        x, y = _unpack_rows(parts)
         flat = np.array(state["params"].iloc[0], dtype=float)
         accum = np.array(state["accum"].iloc[0], dtype=float)
         rng = np.random.default_rng(key_seed(cfg.seed, key, round_no, shard))
@@ -229,10 +256,10 @@ def fit_networks(rows: DataFrame, work_dir: str, cfg: TrainConfig = TrainConfig(
     """
     spark = rows.sparkSession
     _ship_kernel()
-    sharded_path = write_table(assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"),
-                                             cfg.shard_rows, cfg.seed), f"{work_dir}/shards")
-    # Shuffled once and kept, so that a round moves only parameters; a lost part is read again.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assigned = assign_shards(rows.select("model_key", "file_name", "line_no", *FEATURES, "label"), cfg.shard_rows, cfg.seed)
+    sharded_path = write_table(pack_shards(assigned, partitions), f"{work_dir}/shards")
+    # Shuffled once and kept, so that a round moves only parameters; a lost part is read again.
     sharded = spark.read.parquet(sharded_path).repartition(partitions, "model_key", "shard").persist(StorageLevel.MEMORY_AND_DISK)
     sharded.count()
     # A second read of the written shards is an independent relation, so joining the

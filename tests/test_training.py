@@ -90,3 +90,24 @@ def test_fit_learns_and_repeats_for_a_seed(spark, tmp_path):
         assert mse < 0.2 * float(np.var(part["label"]))
         assert fitted[key]["params"] == again[key]["params"]
         assert fitted[key]["n_rows"] == len(part)
+
+
+def test_a_round_holds_only_the_numbers_of_its_rows_in_order(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame(_made_up_rows(900, "a", 3)).repartition(5)
+    cfg, held, next_state = trn.TrainConfig(steps=40, rounds=1), [], trn.next_state
+
+    def noted(sharded, *args):
+        held.append(sharded.agg(F.sum(F.length("numbers")), F.count("*")).first())
+        return next_state(sharded, *args)
+
+    monkeypatch.setattr(trn, "next_state", noted)
+    whole = trn.fit_networks(rows, str(tmp_path / "whole"), cfg).first()
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 50)
+    try:
+        in_parts = trn.fit_networks(rows, str(tmp_path / "parts"), cfg).first()
+    finally:
+        spark.conf.set(batch, before)
+    assert [h[0] for h in held] == [900 * 7 * 8] * 2 and held[0][1] == trn.MIN_SHARDS < held[1][1]
+    assert in_parts.params == whole.params and whole.n_rows == 900
